@@ -6,8 +6,8 @@ group into order-preserving buckets first:
 
 1. approximate quantiles of the first order key give up to ``n_buckets`` split
    points per group (one small aggregate; the split table has one row per group);
-2. each row's bucket is the number of split points at or below its key, so rows
-   with equal keys share a bucket and buckets follow the order;
+2. each row's bucket is the number of split points at or below its key (a binary
+   search), so rows with equal keys share a bucket and buckets follow the order;
 3. per-bucket totals are accumulated over the buckets of each group (a table of
    groups x buckets rows) and broadcast back as offsets;
 4. the window then runs per (group, bucket), in parallel.
@@ -32,6 +32,25 @@ ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 1024
 
 
+def bucket_of(splits: Column, key: Column, max_splits: int) -> Column:
+    """Number of ``splits`` (sorted ascending) at or below ``key``, by binary search.
+
+    A fixed number of halving steps (log2 of ``max_splits``) runs as an ``aggregate``
+    over a short sequence, so the lookup costs O(log buckets) per row."""
+    steps = max(1, (max_splits + 1).bit_length())
+    start = F.struct(F.lit(0).alias("lo"), F.size(splits).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        go_right = F.element_at(splits, mid + 1) <= key
+        return F.when(lo >= hi, acc).otherwise(
+            F.when(go_right, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
+            .otherwise(F.struct(lo.alias("lo"), mid.alias("hi"))))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def _numeric_key(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
@@ -87,8 +106,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], su
     else:
         splits = keyed.agg(split_agg)
         tagged = keyed.crossJoin(F.broadcast(splits))
-    tagged = tagged.withColumn(
-        "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s <= F.col("_key")))).drop("_splits")
+    tagged = tagged.withColumn("_bucket", bucket_of(F.col("_splits"), F.col("_key"), n_buckets)).drop("_splits")
 
     bucket_keys = [*group_cols, "_bucket"]
     aggs = [F.sum(F.col(c)).alias("_tot_" + c) for c in sum_cols]
