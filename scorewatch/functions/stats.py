@@ -1,24 +1,19 @@
-"""Tail probabilities of test statistics.
+"""Tail probabilities of test statistics, as Column expressions.
 
-Spark SQL has no error function or incomplete gamma function. The KS series is a
-Column expression; the normal and chi-squared tails are Arrow-batched pandas UDFs
-applied only to aggregated rows (one per feature and group), never per data row.
+Spark SQL has no error or incomplete gamma function. They are written here with
+``aggregate`` over fixed-length sequences (series, continued fraction), so they run in
+the JVM; they are applied to aggregated rows (one per feature and group). The NumPy
+versions below are the same algorithms, used to cross-check the Column versions.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-# Ship this module's code with the UDFs, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def ks_p_value(statistic, n, m) -> Column:
@@ -37,6 +32,73 @@ def ks_p_value(statistic, n, m) -> Column:
             .when(lam < 0.2, F.lit(1.0)).otherwise(p))
 
 
+# Lanczos approximation of the gamma function, g = 7, nine coefficients.
+LANCZOS_G = 7.0
+LANCZOS_COEFFICIENTS = (
+    0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.32342877765313,
+    -176.61502916214059, 12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6,
+    1.5056327351493116e-7,
+)
+SERIES_TERMS = 2000
+FRACTION_TERMS = 300
+TINY = 1e-300
+
+
+def log_gamma(a: Column) -> Column:
+    """ln Gamma(a) for a >= 0.5 (Lanczos)."""
+    x = a - 1.0
+    series = F.lit(LANCZOS_COEFFICIENTS[0])
+    for i, c in enumerate(LANCZOS_COEFFICIENTS[1:], start=1):
+        series = series + F.lit(c) / (x + F.lit(float(i)))
+    t = x + F.lit(LANCZOS_G + 0.5)
+    return F.lit(0.5 * math.log(2 * math.pi)) + (x + 0.5) * F.log(t) - t + F.log(series)
+
+
+def upper_gamma_q(a: Column, x: Column) -> Column:
+    """Regularized upper incomplete gamma Q(a, x): series below a + 1, continued fraction above."""
+    front = F.exp(-x + a * F.log(x) - log_gamma(a))
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(SERIES_TERMS)),
+        F.struct((F.lit(1.0) / a).alias("term"), (F.lit(1.0) / a).alias("total")),
+        lambda acc, n: F.struct((acc["term"] * x / (a + n)).alias("term"),
+                                (acc["total"] + acc["term"] * x / (a + n)).alias("total")),
+        lambda acc: acc["total"])
+    q_series = F.greatest(F.lit(0.0), F.lit(1.0) - front * series)
+    b0 = x + 1.0 - a
+
+    def cf_step(acc, i):
+        an = -i * (i - a)
+        b = acc["b"] + 2.0
+        d = an * acc["d"] + b
+        d = F.when(F.abs(d) < TINY, F.lit(TINY)).otherwise(d)
+        c = b + an / acc["c"]
+        c = F.when(F.abs(c) < TINY, F.lit(TINY)).otherwise(c)
+        d = F.lit(1.0) / d
+        return F.struct(b.alias("b"), c.alias("c"), d.alias("d"), (acc["h"] * d * c).alias("h"))
+
+    start = F.struct(b0.alias("b"), F.lit(1.0 / TINY).alias("c"), (F.lit(1.0) / b0).alias("d"),
+                     (F.lit(1.0) / b0).alias("h"))
+    fraction = F.aggregate(F.sequence(F.lit(1), F.lit(FRACTION_TERMS)), start, cf_step, lambda acc: acc["h"])
+    q_fraction = F.least(F.lit(1.0), front * fraction)
+    return (F.when(a.isNull() | x.isNull(), F.lit(None).cast("double"))
+            .when(x <= 0, F.lit(1.0))
+            .when(x < a + 1.0, q_series)
+            .otherwise(q_fraction))
+
+
+def chi2_sf(stat: Column, dof: Column) -> Column:
+    """Upper tail of the chi-squared distribution with ``dof`` degrees of freedom."""
+    return F.when(dof.isNull() | (dof <= 0), F.lit(None).cast("double")).otherwise(
+        upper_gamma_q(dof.cast("double") / 2.0, stat.cast("double") / 2.0))
+
+
+def normal_two_sided_p(z: Column) -> Column:
+    """Two-sided standard normal p-value: P(|Z| >= |z|) = Q(1/2, z^2/2)."""
+    zz = z.cast("double")
+    return F.when(zz.isNull() | F.isnan(zz), F.lit(None).cast("double")).otherwise(
+        upper_gamma_q(F.lit(0.5), zz * zz / 2.0))
+
+
 def _upper_gamma_regularized(a: float, x: float) -> float:
     """Q(a, x) = Gamma(a, x) / Gamma(a), by series or continued fraction."""
     if x <= 0.0:
@@ -89,15 +151,3 @@ def normal_two_sided_values(z: pd.Series) -> pd.Series:
     arr = z.astype("float64").to_numpy()
     res = np.array([math.erfc(abs(v) / math.sqrt(2.0)) if not np.isnan(v) else np.nan for v in arr])
     return pd.Series(res, dtype="float64")
-
-
-@F.pandas_udf(DoubleType())
-def chi2_sf(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    """Upper tail of the chi-squared distribution with ``dof`` degrees of freedom."""
-    return chi2_sf_values(stat, dof)
-
-
-@F.pandas_udf(DoubleType())
-def normal_two_sided_p(z: pd.Series) -> pd.Series:
-    """Two-sided standard normal p-value, erfc(|z|/sqrt 2)."""
-    return normal_two_sided_values(z)

@@ -15,15 +15,15 @@ All statistics come from one pass of :func:`group_statistics` over value counts.
 
 from __future__ import annotations
 
-import json
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, MapType, StringType, StructField,
                                StructType, TimestampType)
 
-from scorewatch.functions.columns import finite_or_null, hard_prediction, is_null_or_nan, utc_day
+from scorewatch.functions.columns import hard_prediction, is_null_or_nan, utc_day
+from scorewatch.functions.stats import normal_two_sided_p
 from scorewatch.operators.twosample import group_statistics
 from scorewatch.plans.common import feature_kinds, long_values, materialize, names_frame
 from scorewatch.session import work_dir
@@ -148,7 +148,6 @@ def z_test_drift(spark: SparkSession, root: str, threshold: float = 0.40) -> Dat
     p_c = F.try_divide(F.col("x_c").cast("double"), m)
     pooled = F.try_divide((F.col("x_r") + F.col("x_c")).cast("double"), n + m)
     var = pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.lit(1.0), m))
-    from scorewatch.functions.stats import normal_two_sided_p
     out = a.select("n_reference", "n_current", p_r.alias("p_ref"), p_c.alias("p_cur"),
                    F.when(var > 0, (p_r - p_c) / F.sqrt(var)).alias("z"))
     return out.withColumn("p_value", F.when(F.col("z").isNull(), F.lit(1.0))
@@ -360,7 +359,6 @@ def approx_ks_drift(spark: SparkSession, root: str, levels: int = 1000, accuracy
     pts = summ.select("feature", "side", F.explode("q").alias("x"))
     grid = pts.groupBy("feature", "x").agg(F.count_if(F.col("side") == 0).alias("r"),
                                            F.count_if(F.col("side") == 1).alias("c"))
-    from pyspark.sql import Window
     w = Window.partitionBy("feature").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     grid = grid.withColumn("Fr", F.sum("r").over(w) / levels).withColumn("Fc", F.sum("c").over(w) / levels)
     stat = grid.groupBy("feature").agg(F.max(F.abs(F.col("Fr") - F.col("Fc"))).alias("statistic"))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewatch.functions.columns import (clip, finite_or_null, hard_prediction, is_missing,
-                                          is_null_or_nan, normalized_version, risk_band, round_half_up)
+from scorewatch.functions.columns import (clip, hard_prediction, is_missing, is_null_or_nan,
+                                          normalized_version, risk_band, round_half_up)
 from scorewatch.operators.auc import hard_auc
 from scorewatch.operators.model import LinearModel, class_weights, fit_logistic, model_from_row
 from scorewatch.operators.ordered import positions
@@ -201,7 +200,6 @@ def build_reference(spark: SparkSession, root: str, start: str = "2026-01-01", e
                     out_dir: str | None = None) -> DataFrame:
     """A labeled reference from a window of the log: labeled rows with all features
     present and inside the declared ranges. Replaces the previous reference table."""
-    from scorewatch.plans.quality import above_expr, below_expr
     specs = read_table(spark, root, "feature_specs").collect()
     cur = log_rows(spark, root, ["scored_at", *FEATURES, "prob"]).filter(
         (F.col("scored_at") >= F.lit(start).cast("timestamp")) & (F.col("scored_at") < F.lit(end).cast("timestamp")))

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import (finite_or_null, is_finite, is_infinite, is_missing,
-                                          is_null_or_nan, normalized_version, risk_band, seconds_between,
-                                          utc_day)
+                                          is_null_or_nan, normalized_version, risk_band, utc_day)
 from scorewatch.operators.ordered import running_sums
-from scorewatch.plans.common import long_values, materialize, names_frame
+from scorewatch.plans.common import long_values, materialize
 from scorewatch.session import work_dir
 from scorewatch.sources.log import log_rows, reference_rows
 from scorewatch.sources.tables import read_table
@@ -78,7 +77,7 @@ def numeric_profile_of(ref: DataFrame, cur: DataFrame, columns: list[str] | None
     out = (counts.join(distinct, ["side", "column_name"], "left").join(qs, ["side", "column_name"], "left"))
     return out.select("side", "column_name", "n_rows", "n_missing", "n_infinite", "mean", "std", "min",
                       F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
-                      "max", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
+                      "max", F.col("n_distinct").cast("long").alias("n_distinct"),
                       "mode")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorewatch.session import ensure_checkpoint_dir
 from scorewatch.sources.tables import read_table

@@ -21,7 +21,7 @@ from scorewatch.operators.calibration import apply_isotonic, fit_isotonic
 from scorewatch.plans.common import long_values
 from scorewatch.plans.quality import decile_edges
 from scorewatch.session import ensure_checkpoint_dir, work_dir
-from scorewatch.sources.log import clean_log_table, dedup_log, reference_rows
+from scorewatch.sources.log import clean_log_table, first_per_key, reference_rows
 from scorewatch.spec import FEATURES
 from scorewatch.streaming.common import path_exists, run_available, table_stream, upsert
 
@@ -49,7 +49,6 @@ def prediction_log_ingest(spark: SparkSession, root: str, table_dir: str | None
             dates = clean.select("scored_date").distinct()
             old = spark.read.parquet(table).join(F.broadcast(dates), "scored_date", "left_semi")
             both = old.unionByName(clean.select(*old.columns))
-            from scorewatch.sources.log import first_per_key
             clean = first_per_key(both, "pred_id", [F.col("logged_at").asc()])
         clean = clean.checkpoint(eager=True)
         (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

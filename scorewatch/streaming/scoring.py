@@ -55,7 +55,8 @@ def application_scoring_stream(spark: SparkSession, root: str, out_dir: str | No
         write_batch(v.filter(~F.col("accepted")).select("request_id", "received_at", "body", "errors"),
                     os.path.join(out_dir, "quarantine"), batch_id)
         scored = score_accepted(v.filter(F.col("accepted")), model).select(*SCORED_COLUMNS)
-        write_batch(scored, scored_path, batch_id)
+        # The band is taken from the unrounded score; the published score has 4 decimals.
+        write_batch(scored.withColumn("prob", round_half_up("prob", 4)), scored_path, batch_id)
         write_batch(log_lines(scored, scored_at, base).drop("request_id"), os.path.join(out_dir, "log"),
                     batch_id, ["scored_date"])
         v.unpersist()

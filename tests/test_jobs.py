@@ -1,11 +1,10 @@
 """Whole jobs on the sf0.01 tables: laws stated by each job's definition."""
 
-import math
-
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scorewatch.plans import classification, drift, model, performance, quality, univariate
+from scorewatch.plans import classification, drift, model, performance, quality
 from scorewatch.streaming import log_streams
 
 
@@ -49,8 +48,8 @@ def test_exact_quartiles_match_numpy(spark, sf001):
     ref = spark.read.parquet(f"{sf001}/reference_rows.parquet").toPandas()
     for _, r in prof.iterrows():
         vals = ref[r.column_name].astype(float).values
-        assert r.p25 == pytest.approx(float(__import__("numpy").quantile(vals, 0.25)))
-        assert r.p50 == pytest.approx(float(__import__("numpy").median(vals)))
+        assert r.p25 == pytest.approx(float(np.quantile(vals, 0.25)))
+        assert r.p50 == pytest.approx(float(np.median(vals)))
 
 
 def test_feature_importance_ranks(spark, sf001):

@@ -1,7 +1,5 @@
 """Request validation, bands, chunks, the split, calibration and the logistic fit."""
 
-import os
-
 import numpy as np
 import pandas as pd
 import pytest

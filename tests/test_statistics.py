@@ -120,3 +120,17 @@ def test_bucketed_running_sums_equal_plain_window(spark):
     a = plain.sort_values(key).reset_index(drop=True)
     b = bucketed.sort_values(key).reset_index(drop=True)[a.columns]
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_column_tails_match_numpy(spark):
+    import math
+
+    from scorewatch.functions.stats import chi2_sf, normal_two_sided_p
+    rows = [(float(s), d) for d in (1, 2, 5, 11, 101) for s in (0.0, 0.3, 3.84, 12.0, 60.0, 400.0)]
+    got = spark.createDataFrame(rows, "s double, d long").select(
+        "s", "d", chi2_sf(F.col("s"), F.col("d")).alias("p")).toPandas()
+    want = chi2_sf_values(got.s, got.d)
+    np.testing.assert_allclose(got.p.values, want.values, rtol=1e-12, atol=1e-15)
+    z = spark.createDataFrame([(v,) for v in (0.0, 1.0, 1.959963984540054, -3.0, 8.0)], "z double")
+    gz = z.select("z", normal_two_sided_p(F.col("z")).alias("p")).toPandas()
+    np.testing.assert_allclose(gz.p.values, [math.erfc(abs(v) / math.sqrt(2)) for v in gz.z], rtol=1e-12, atol=1e-300)
