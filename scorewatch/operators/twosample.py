@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.stats import chi2_sf, ks_p_value, normal_two_sided_p
+from scorewatch.operators.joins import HEAVY_ROWS, skew_safe_join
 from scorewatch.operators.ordered import AUTO_MIN_ROWS, MAX_BUCKETS, ROWS_PER_BUCKET, running_sums
 from scorewatch.session import ensure_checkpoint_dir
 
@@ -76,11 +77,13 @@ def cdf_table(ref_counts: DataFrame, cur_values: DataFrame, ref_stats: DataFrame
 
 
 def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[str] | None = None,
-                     *, n_buckets: int | None = None, group_buckets: int | None = None) -> DataFrame:
+                     *, n_buckets: int | None = None, group_buckets: int | None = None,
+                     heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Per (group, feature): n_ref, n_cur, n_distinct, n_new and every test statistic.
 
     Bucket counts default to a choice from the size of the value-count tables (see
-    :func:`running_sums`); pass integers to force them.
+    :func:`running_sums`); pass integers to force them. Values shared by more than
+    ``heavy_rows`` groups join the reference table by broadcast (see :mod:`joins`).
     """
     group_cols = list(group_cols or [])
     if not group_cols:
@@ -106,7 +109,7 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
     g_tot = cur_counts.groupBy(*gf).agg(F.sum("n_c").alias("m"), F.count(F.lit(1)).alias("k_cur"),
                                         F.max("value").alias("max_cur"))
 
-    rows = cur_counts.join(t, ["feature", "value"], "inner")
+    rows = skew_safe_join(cur_counts, t, ["feature", "value"], heavy_rows=heavy_rows)
     rows = _checkpoint(running_sums(rows, gf, ["value"], ["n_c"], n_buckets=group_buckets,
                                     next_cols=["value", "_G"]))
     rows = (rows.join(g_tot.select(*gf, "m"), gf, "inner")
@@ -126,7 +129,7 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
     seg = (rows.filter(F.col("next_value").isNotNull())
            .select(*gf, "value", "cum_n_c", "m",
                    F.floor(c * F.col("_B")).cast("long").alias("_lb")))
-    hit = (seg.join(levels, ["feature", "_lb"], "inner")
+    hit = (skew_safe_join(seg, levels, ["feature", "_lb"], heavy_rows=heavy_rows)
            .filter((_dec(F.col("_cum_r") - F.col("_n_r")) * _dec("m")
                     <= _dec("cum_n_c") * _dec("n_ref"))
                    & (_dec("cum_n_c") * _dec("n_ref") < _dec("_cum_r") * _dec("m")))
@@ -211,7 +214,7 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
 
 
 def group_ks(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[str], *,
-             group_buckets: int = 1) -> DataFrame:
+             group_buckets: int = 1, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Per (group, feature): the KS statistic of the group against the whole reference
     and the group's value count. For many small groups (chunks of a log)."""
     gf = [*group_cols, "feature"]
@@ -219,7 +222,8 @@ def group_ks(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[str], *,
     cur_counts = _checkpoint(cur_long.groupBy(*gf, "value").agg(F.count(F.lit(1)).alias("n_c")))
     rstats = reference_stats(ref_counts)
     t = _checkpoint(cdf_table(ref_counts, cur_counts.select("feature", "value").distinct(), rstats, None))
-    rows = cur_counts.join(t.select("feature", "value", "F_le", "F_lt"), ["feature", "value"], "inner")
+    rows = skew_safe_join(cur_counts, t.select("feature", "value", "F_le", "F_lt"), ["feature", "value"],
+                          heavy_rows=heavy_rows)
     rows = running_sums(rows, gf, ["value"], ["n_c"], n_buckets=group_buckets)
     tot = cur_counts.groupBy(*gf).agg(F.sum("n_c").alias("m"))
     rows = rows.join(tot, gf)

@@ -44,8 +44,9 @@ def validate_applications(spark: SparkSession, root: str, out_dir: str | None =
 def rejection_report(spark: SparkSession, root: str) -> DataFrame:
     v = validated_requests(spark, root).withColumn("day", utc_day("received_at"))
     per_day = v.groupBy("day").agg(F.count(F.lit(1)).alias("_all"))
-    fails = v.select("day", "request_id", F.explode("errors").alias("rule")).groupBy("day", "rule").agg(
-        F.count_distinct("request_id").alias("n_requests"))
+    # One row per request, and each request lists a rule at most once: a plain count is exact.
+    fails = v.select("day", F.explode("errors").alias("rule")).groupBy("day", "rule").agg(
+        F.count(F.lit(1)).alias("n_requests"))
     return fails.join(per_day, "day").select("day", "rule", "n_requests",
                                              safe_div("n_requests", "_all").alias("share"))
 

@@ -78,3 +78,30 @@ def test_weekly_auc_follows_from_stream_counts(spark, sf001, tmp_path_factory):
     assert from_stream.keys() == batch.keys()
     for k in batch:
         assert from_stream[k] == pytest.approx(batch[k], abs=1e-9)
+
+
+def test_hourly_stream_equals_batch(spark, sf001, tmp_path_factory):
+    from scorewatch.functions.columns import finite_or_null, is_missing, utc_hour
+    from scorewatch.sources.log import log_rows
+    from scorewatch.spec import FEATURES
+    streamed = log_streams.hourly_feature_stats(spark, sf001, out_dir=str(tmp_path_factory.mktemp("h"))).toPandas()
+    log = log_rows(spark, sf001, ["scored_at", *FEATURES])
+    longs = log.select(utc_hour("scored_at").alias("hour_start"),
+                       *[F.col(f).cast("double").alias(f) for f in FEATURES]).unpivot(
+        ["hour_start"], list(FEATURES), "feature", "x")
+    batch = longs.groupBy("hour_start", "feature").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(is_missing("x")).alias("n_missing"),
+        F.avg(finite_or_null("x")).alias("mean")).toPandas()
+    key = ["hour_start", "feature"]
+    a = streamed.sort_values(key).reset_index(drop=True)
+    b = batch.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b)
+    assert (a.n_rows.values == b.n_rows.values).all() and (a.n_missing.values == b.n_missing.values).all()
+    assert np.allclose(a["mean"].fillna(-1).values, b["mean"].fillna(-1).values)
+
+
+def test_daily_bins_stream_counts_each_prediction_once(spark, sf001, tmp_path_factory):
+    bins = log_streams.stream_daily_bin_counts(spark, sf001, out_dir=str(tmp_path_factory.mktemp("b")))
+    n_ids = spark.read.parquet(f"{sf001}/predictions.parquet").select("pred_id").distinct().count()
+    per_feature = {r.feature: r.n for r in bins.groupBy("feature").agg(F.sum("n").alias("n")).collect()}
+    assert set(per_feature.values()) == {n_ids}

@@ -134,3 +134,28 @@ def test_column_tails_match_numpy(spark):
     z = spark.createDataFrame([(v,) for v in (0.0, 1.0, 1.959963984540054, -3.0, 8.0)], "z double")
     gz = z.select("z", normal_two_sided_p(F.col("z")).alias("p")).toPandas()
     np.testing.assert_allclose(gz.p.values, [math.erfc(abs(v) / math.sqrt(2)) for v in gz.z], rtol=1e-12, atol=1e-300)
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from scorewatch.operators.joins import skew_safe_join
+    left = spark.createDataFrame([(k % 3 if k < 900 else k, k) for k in range(1000)], "key long, v long")
+    right = spark.createDataFrame([(k, k * 10) for k in range(0, 1000, 2)], "key long, w long")
+    for how in ("inner", "left"):
+        plain = sorted(left.join(right, ["key"], how).collect())
+        split = sorted(skew_safe_join(left, right, ["key"], how, heavy_rows=100).collect())
+        assert plain == split
+
+
+def test_statistics_with_heavy_values(spark):
+    rng = np.random.default_rng(9)
+    ref = np.round(rng.normal(0, 1, 400), 1)
+    groups = {k: np.concatenate([np.zeros(30), np.round(rng.normal(0.2, 1, 20), 1)]) for k in range(8)}
+    rdf, cdf = _frames(spark, ref, groups)
+    res = group_statistics(rdf, cdf, ["grp"], heavy_rows=3).toPandas()
+    for _, row in res.iterrows():
+        ks, w = _brute(ref, groups[row.grp])
+        assert row.ks_statistic == pytest.approx(ks, abs=1e-12)
+        assert row.wasserstein == pytest.approx(w, rel=1e-9, abs=1e-12)
+    ks_rows = group_ks(rdf, cdf, ["grp"], heavy_rows=3).toPandas()
+    for _, row in ks_rows.iterrows():
+        assert row.statistic == pytest.approx(_brute(ref, groups[row.grp])[0], abs=1e-12)
