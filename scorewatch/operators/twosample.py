@@ -97,10 +97,11 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
     # the checkpoint folder so the steps below read compact tables, not the log.
     ref_counts = _checkpoint(ref_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_r")))
     cur_counts = _checkpoint(cur_long.groupBy(*gf, "value").agg(F.count(F.lit(1)).alias("n_c")))
-    rstats = _checkpoint(reference_stats(ref_counts).withColumn(
-        "_B", F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.col("k_ref"), F.lit(1024)).cast("double"))))))
+    rstats = reference_stats(ref_counts).withColumn(
+        "_B", F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.col("k_ref"), F.lit(1024)).cast("double")))))
+    cur_rows = cur_counts.count()
     if n_buckets is None or group_buckets is None:
-        size = ref_counts.count() + cur_counts.count()
+        size = ref_counts.count() + cur_rows
         auto = 1 if size <= AUTO_MIN_ROWS else min(MAX_BUCKETS, -(-size // ROWS_PER_BUCKET))
         n_buckets = auto if n_buckets is None else n_buckets
         group_buckets = auto if group_buckets is None else group_buckets
@@ -109,7 +110,7 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
     g_tot = cur_counts.groupBy(*gf).agg(F.sum("n_c").alias("m"), F.count(F.lit(1)).alias("k_cur"),
                                         F.max("value").alias("max_cur"))
 
-    rows = skew_safe_join(cur_counts, t, ["feature", "value"], heavy_rows=heavy_rows)
+    rows = skew_safe_join(cur_counts, t, ["feature", "value"], heavy_rows=heavy_rows, left_rows=cur_rows)
     rows = _checkpoint(running_sums(rows, gf, ["value"], ["n_c"], n_buckets=group_buckets,
                                     next_cols=["value", "_G"]))
     rows = (rows.join(g_tot.select(*gf, "m"), gf, "inner")
@@ -129,7 +130,7 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
     seg = (rows.filter(F.col("next_value").isNotNull())
            .select(*gf, "value", "cum_n_c", "m",
                    F.floor(c * F.col("_B")).cast("long").alias("_lb")))
-    hit = (skew_safe_join(seg, levels, ["feature", "_lb"], heavy_rows=heavy_rows)
+    hit = (skew_safe_join(seg, levels, ["feature", "_lb"], heavy_rows=heavy_rows, left_rows=cur_rows)
            .filter((_dec(F.col("_cum_r") - F.col("_n_r")) * _dec("m")
                     <= _dec("cum_n_c") * _dec("n_ref"))
                    & (_dec("cum_n_c") * _dec("n_ref") < _dec("_cum_r") * _dec("m")))
@@ -223,7 +224,7 @@ def group_ks(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[str], *,
     rstats = reference_stats(ref_counts)
     t = _checkpoint(cdf_table(ref_counts, cur_counts.select("feature", "value").distinct(), rstats, None))
     rows = skew_safe_join(cur_counts, t.select("feature", "value", "F_le", "F_lt"), ["feature", "value"],
-                          heavy_rows=heavy_rows)
+                          heavy_rows=heavy_rows, left_rows=cur_counts.count())
     rows = running_sums(rows, gf, ["value"], ["n_c"], n_buckets=group_buckets)
     tot = cur_counts.groupBy(*gf).agg(F.sum("n_c").alias("m"))
     rows = rows.join(tot, gf)

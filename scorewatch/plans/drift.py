@@ -100,7 +100,7 @@ def _with_all_features(spark, stats: DataFrame, names: list[str]) -> DataFrame:
 def drift_test_selection(spark: SparkSession, root: str) -> DataFrame:
     stats = whole_log_statistics(spark, root, list(FEATURES))
     kinds = feature_kinds(spark, root)
-    t = F.broadcast(kinds).join(stats, "feature", "left")
+    t = kinds.join(F.broadcast(stats), "feature", "left")
     t = t.withColumn("method", choose_method(F.col("kind"), F.col("n_reference"), F.col("n_cur"),
                                              F.col("n_distinct")))
     return t.select("feature", "kind",
@@ -206,7 +206,7 @@ def drift_table(spark: SparkSession, root: str, columns: list[str] | None = None
     columns = list(columns or FEATURES)
     stats = whole_log_statistics(spark, root, columns, period)
     kinds = feature_kinds(spark, root).filter(F.col("feature").isin(columns))
-    t = decide(F.broadcast(kinds).join(stats, "feature", "left"))
+    t = decide(kinds.join(F.broadcast(stats), "feature", "left"))
     return t.orderBy("position").select("feature", "kind", "method", "score", "threshold", "drifted")
 
 
@@ -255,7 +255,7 @@ def drift_check(spark: SparkSession, root: str, start=None, end=None, out_dir: s
     ref, cur = _sides(spark, root, list(FEATURES), period)
     stats = group_statistics(long_values(ref, list(FEATURES)), long_values(cur, list(FEATURES)), [])
     kinds = feature_kinds(spark, root)
-    table = decide(F.broadcast(kinds).join(stats, "feature", "left")).select(
+    table = decide(kinds.join(F.broadcast(stats), "feature", "left")).select(
         "feature", "kind", "method", "score", "threshold", "drifted")
     table_path = os.path.join(out_dir, "drift_table")
     table.write.mode("overwrite").parquet(table_path)
