@@ -232,3 +232,59 @@ def group_ks(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[str], *,
     c_prev = (F.col("cum_n_c") - F.col("n_c")) / F.col("m")
     d = F.greatest(F.abs(c - F.col("F_le")), F.abs(c_prev - F.col("F_lt")))
     return rows.groupBy(*gf).agg(F.max(d).alias("statistic"), F.first("m").alias("n_values"))
+
+
+def whole_statistics(ref_long: DataFrame, cur_long: DataFrame, *, n_buckets: int | None = None) -> DataFrame:
+    """Per feature, the reference against a single current sample: the same columns as
+    :func:`group_statistics` without group keys, in one running sum over the distinct
+    values of both sides (both CDFs are then known at every breakpoint)."""
+    both = (ref_long.select("feature", "value", F.lit(1).cast("long").alias("n_r"), F.lit(0).cast("long").alias("n_c"))
+            .unionByName(cur_long.select("feature", "value", F.lit(0).cast("long").alias("n_r"),
+                                         F.lit(1).cast("long").alias("n_c"))))
+    vc = _checkpoint(both.groupBy("feature", "value").agg(F.sum("n_r").alias("n_r"), F.sum("n_c").alias("n_c")))
+    first = vc.groupBy("feature").agg(
+        F.sum("n_r").alias("n_reference"), F.sum("n_c").alias("n_cur"),
+        (F.sum(F.col("n_r") * F.col("value")) / F.sum("n_r")).alias("_mean"))
+    first = first.filter((F.col("n_reference") > 0) & (F.col("n_cur") > 0))
+    spread = vc.join(F.broadcast(first.select("feature", "_mean")), "feature").groupBy("feature").agg(
+        F.sqrt(F.sum(F.col("n_r") * (F.col("value") - F.col("_mean")) * (F.col("value") - F.col("_mean")))
+               / F.sum("n_r")).alias("_std"))
+    totals = first.join(spread, "feature").drop("_mean")
+    run = running_sums(vc, ["feature"], ["value"], ["n_r", "n_c"], n_buckets=n_buckets, next_cols=["value"])
+    # One row per feature.
+    run = run.join(F.broadcast(totals), "feature")
+    n, m = F.col("n_reference").cast("double"), F.col("n_cur").cast("double")
+    f_r, f_c = F.col("cum_n_r") / n, F.col("cum_n_c") / m
+    gap = F.abs(f_r - f_c)
+    width = F.coalesce(F.col("next_value") - F.col("value"), F.lit(0.0))
+    p_cell, q_cell = F.col("n_r") / n, F.col("n_c") / m
+    mid = (p_cell + q_cell) / 2
+    js_term = (F.when(p_cell > 0, 0.5 * p_cell * F.log(p_cell / mid)).otherwise(F.lit(0.0))
+               + F.when(q_cell > 0, 0.5 * q_cell * F.log(q_cell / mid)).otherwise(F.lit(0.0)))
+    e = F.col("n_r") * m / n
+    chi_term = F.when(F.col("n_r") > 0, (F.col("n_c") - e) * (F.col("n_c") - e) / e).otherwise(F.lit(0.0))
+    per = run.groupBy("feature").agg(
+        F.first("n_reference").alias("n_reference"), F.first("n_cur").alias("n_cur"),
+        F.first("_std").alias("_std"),
+        F.count(F.lit(1)).alias("n_distinct"), F.count_if(F.col("n_r") == 0).alias("n_new"),
+        F.max(gap).alias("ks_statistic"), F.sum(gap * width).alias("_w_raw"),
+        F.sum(js_term).alias("_js"), F.sum(chi_term).alias("chi2_statistic"),
+        F.max_by("n_r", "value").alias("_n1_ref"), F.max_by("n_c", "value").alias("_n1_cur"))
+    n_d, m_d = F.col("n_reference").cast("double"), F.col("n_cur").cast("double")
+    p_r, p_c = F.col("_n1_ref") / n_d, F.col("_n1_cur") / m_d
+    pooled = (F.col("_n1_ref") + F.col("_n1_cur")) / (n_d + m_d)
+    var = pooled * (1 - pooled) * (1 / n_d + 1 / m_d)
+    z = F.when(var > 0, (p_r - p_c) / F.sqrt(var))
+    out = per.select(
+        "feature", "n_reference", "n_cur", "n_distinct", "n_new", "ks_statistic",
+        ks_p_value(F.col("ks_statistic"), F.col("n_reference"), F.col("n_cur")).alias("ks_p_value"),
+        (F.col("_w_raw") / F.greatest(F.col("_std"), F.lit(0.001))).alias("wasserstein"),
+        "chi2_statistic", (F.col("n_distinct") - 1).cast("long").alias("chi2_dof"),
+        p_r.alias("p_ref"), p_c.alias("p_cur"), z.alias("z"),
+        F.sqrt(F.greatest(F.col("_js"), F.lit(0.0))).alias("jensen_shannon"))
+    return (out.withColumn("chi2_p_value",
+                           F.when(F.col("n_new") > 0, F.lit(0.0))
+                           .when(F.col("chi2_dof") <= 0, F.lit(1.0))
+                           .otherwise(chi2_sf(F.col("chi2_statistic"), F.col("chi2_dof").cast("double"))))
+            .withColumn("z_p_value", F.when(F.col("z").isNull(), F.lit(1.0))
+                        .otherwise(normal_two_sided_p(F.col("z")))))

@@ -24,7 +24,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, MapType, Strin
 
 from scorewatch.functions.columns import hard_prediction, is_null_or_nan, utc_day
 from scorewatch.functions.stats import normal_two_sided_p
-from scorewatch.operators.twosample import group_statistics
+from scorewatch.operators.twosample import group_statistics, whole_statistics
 from scorewatch.plans.common import feature_kinds, long_values, materialize, names_frame
 from scorewatch.session import work_dir
 from scorewatch.sources.log import labels as label_table, log_rows, reference_rows
@@ -90,7 +90,7 @@ def _sides(spark: SparkSession, root: str, columns: list[str], period=None):
 def whole_log_statistics(spark: SparkSession, root: str, columns: list[str], period=None) -> DataFrame:
     """Statistics of each column, reference against the whole (or a period of the) log."""
     ref, cur = _sides(spark, root, columns, period)
-    return group_statistics(long_values(ref, columns), long_values(cur, columns), [])
+    return whole_statistics(long_values(ref, columns), long_values(cur, columns))
 
 
 def _with_all_features(spark, stats: DataFrame, names: list[str]) -> DataFrame:
@@ -253,7 +253,7 @@ def drift_check(spark: SparkSession, root: str, start=None, end=None, out_dir: s
     out_dir = out_dir or work_dir(spark, "drift_check")
     period = (start, end)
     ref, cur = _sides(spark, root, list(FEATURES), period)
-    stats = group_statistics(long_values(ref, list(FEATURES)), long_values(cur, list(FEATURES)), [])
+    stats = whole_statistics(long_values(ref, list(FEATURES)), long_values(cur, list(FEATURES)))
     kinds = feature_kinds(spark, root)
     table = decide(kinds.join(F.broadcast(stats), "feature", "left")).select(
         "feature", "kind", "method", "score", "threshold", "drifted")
@@ -322,11 +322,11 @@ def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     """Drift of the score (numeric rules) and of the default label (categorical)."""
     ref = reference_rows(spark, root, ["prob", "label"])
     cur = log_rows(spark, root, ["prob"])
-    prob_stats = group_statistics(long_values(ref, ["prob"]), long_values(cur, ["prob"]), []).withColumn("kind", F.lit("numeric"))
+    prob_stats = whole_statistics(long_values(ref, ["prob"]), long_values(cur, ["prob"])).withColumn("kind", F.lit("numeric"))
     prob_t = decide(prob_stats)
     logged = read_table(spark, root, "predictions").select("pred_id").distinct()
     cur_labels = label_table(spark, root).join(logged, "pred_id", "left_semi")
-    lab_stats = group_statistics(long_values(ref, ["label"]), long_values(cur_labels, ["label"]), [])
+    lab_stats = whole_statistics(long_values(ref, ["label"]), long_values(cur_labels, ["label"]))
     small = F.col("n_reference") <= SMALL_REFERENCE
     lab_method = (F.when((F.col("n_reference") == 0) | (F.col("n_cur") == 0), F.lit(None).cast("string"))
                   .when(small, "z").otherwise("jensen_shannon"))

@@ -159,3 +159,21 @@ def test_statistics_with_heavy_values(spark):
     ks_rows = group_ks(rdf, cdf, ["grp"], heavy_rows=3).toPandas()
     for _, row in ks_rows.iterrows():
         assert row.statistic == pytest.approx(_brute(ref, groups[row.grp])[0], abs=1e-12)
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_single_sample_path_equals_grouped_path(spark, buckets):
+    from scorewatch.operators.twosample import whole_statistics
+    rng = np.random.default_rng(21)
+    ref = np.concatenate([np.round(rng.normal(0, 1, 500), 1), np.zeros(80)])
+    cur = np.concatenate([np.round(rng.normal(0.3, 1.1, 300), 1), [8.5, 8.5]])
+    rdf, cdf = _frames(spark, ref, {0: cur})
+    whole = whole_statistics(rdf, cdf.drop("grp"), n_buckets=buckets).first().asDict()
+    grouped = group_statistics(rdf, cdf, ["grp"]).first().asDict()
+    ks, w = _brute(ref, cur)
+    assert whole["ks_statistic"] == pytest.approx(ks, abs=1e-12)
+    assert whole["wasserstein"] == pytest.approx(w, rel=1e-9)
+    for key in ("n_reference", "n_cur", "n_distinct", "n_new", "chi2_dof"):
+        assert whole[key] == grouped[key]
+    for key in ("chi2_statistic", "jensen_shannon", "p_ref", "p_cur", "z", "ks_p_value", "chi2_p_value", "z_p_value"):
+        assert whole[key] == pytest.approx(grouped[key], rel=1e-9, abs=1e-12), key
