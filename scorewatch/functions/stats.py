@@ -57,8 +57,11 @@ def log_gamma(a: Column) -> Column:
 def upper_gamma_q(a: Column, x: Column) -> Column:
     """Regularized upper incomplete gamma Q(a, x): series below a + 1, continued fraction above."""
     front = F.exp(-x + a * F.log(x) - log_gamma(a))
+    # Below a + 1 the term ratio x / (a + n) is under 1/2 once n >= 2x, so 2x + 60 terms
+    # bound the remainder far below double precision.
+    n_terms = F.least(F.lit(SERIES_TERMS), F.greatest(F.lit(60), F.ceil(2 * x + 60))).cast("int")
     series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(SERIES_TERMS)),
+        F.sequence(F.lit(1), n_terms),
         F.struct((F.lit(1.0) / a).alias("term"), (F.lit(1.0) / a).alias("total")),
         lambda acc, n: F.struct((acc["term"] * x / (a + n)).alias("term"),
                                 (acc["total"] + acc["term"] * x / (a + n)).alias("total")),

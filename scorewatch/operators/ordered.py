@@ -62,9 +62,8 @@ def _numeric_key(df: DataFrame, name: str) -> Column:
 
 def auto_buckets(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``df`` in the checkpoint folder and pick a bucket count from its size."""
-    from scorewatch.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    from scorewatch.session import checkpoint
+    df = checkpoint(df)
     rows = df.count()
     if rows <= AUTO_MIN_ROWS:
         return df, 1

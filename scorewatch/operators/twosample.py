@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from scorewatch.functions.stats import chi2_sf, ks_p_value, normal_two_sided_p
 from scorewatch.operators.joins import HEAVY_ROWS, skew_safe_join
 from scorewatch.operators.ordered import AUTO_MIN_ROWS, MAX_BUCKETS, ROWS_PER_BUCKET, running_sums
-from scorewatch.session import ensure_checkpoint_dir
+from scorewatch.session import checkpoint
 
 GROUP = "_grp"
 
@@ -54,8 +54,7 @@ def reference_stats(ref_counts: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def cdf_table(ref_counts: DataFrame, cur_values: DataFrame, ref_stats: DataFrame,
@@ -78,9 +77,11 @@ def cdf_table(ref_counts: DataFrame, cur_values: DataFrame, ref_stats: DataFrame
 
 def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[str] | None = None,
                      *, n_buckets: int | None = None, group_buckets: int | None = None,
-                     heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+                     heavy_rows: int = HEAVY_ROWS, p_value_rows=None) -> DataFrame:
     """Per (group, feature): n_ref, n_cur, n_distinct, n_new and every test statistic.
 
+    ``p_value_rows``, a condition on the output columns, limits the chi-squared and
+    normal tail computations to the rows that need them (default: all rows).
     Bucket counts default to a choice from the size of the value-count tables (see
     :func:`running_sums`); pass integers to force them. Values shared by more than
     ``heavy_rows`` groups join the reference table by broadcast (see :mod:`joins`).
@@ -203,12 +204,16 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
         chi_stat.alias("chi2_statistic"), (k - 1).cast("long").alias("chi2_dof"),
         p_r.alias("p_ref"), p_c.alias("p_cur"), z.alias("z"),
         F.sqrt(F.greatest(js_sq, F.lit(0.0))).alias("jensen_shannon"))
+    wanted = F.lit(True) if p_value_rows is None else p_value_rows
     out = (out.withColumn("chi2_p_value",
-                          F.when(F.col("n_new") > 0, F.lit(0.0))
+                          F.when(~wanted, F.lit(None).cast("double"))
+                          .when(F.col("n_new") > 0, F.lit(0.0))
                           .when(F.col("chi2_dof") <= 0, F.lit(1.0))
                           .otherwise(chi2_sf(F.col("chi2_statistic"), F.col("chi2_dof").cast("double"))))
-           .withColumn("z_p_value", F.when(F.col("z").isNull(), F.lit(1.0))
-                       .otherwise(normal_two_sided_p(F.col("z")))))
+           .withColumn("z_p_value", F.when(~wanted, F.lit(None).cast("double"))
+                       .when(F.col("z").isNull(), F.lit(1.0))
+                       .otherwise(normal_two_sided_p(F.col("z"))))
+           .withColumn("ks_p_value", F.when(wanted, F.col("ks_p_value"))))
     if not group_cols:
         out = out.drop(GROUP)
     return out

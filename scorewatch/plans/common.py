@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import finite_or_null
-from scorewatch.session import ensure_checkpoint_dir
+from scorewatch.session import checkpoint
 from scorewatch.sources.tables import read_table
 from scorewatch.spec import FEATURES
 
@@ -34,8 +34,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for small results that are both published and returned, so the work runs
     once and a lost executor does not force a recomputation from the raw log."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def model_features() -> list[str]:

@@ -281,8 +281,9 @@ def summary_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def grouped_drift(ref: DataFrame, cur: DataFrame, group_cols: list[str], kinds: DataFrame,
                   columns: list[str]) -> DataFrame:
+    # p-value tests are chosen only for references of at most SMALL_REFERENCE rows.
     stats = group_statistics(long_values(ref, columns), long_values(cur, columns, group_cols),
-                             group_cols)
+                             group_cols, p_value_rows=F.col("n_reference") <= SMALL_REFERENCE)
     return decide(stats.join(F.broadcast(kinds), "feature"))
 
 
@@ -298,7 +299,8 @@ def daily_drift(spark: SparkSession, root: str, history_dir: str | None = None)
     history_dir = history_dir or work_dir(spark, "daily_drift_history")
     last_day = result.agg(F.max("day")).first()[0]
     closed = result.filter(F.col("day") < F.lit(last_day)) if last_day is not None else result
-    (closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Days x features rows: one task per day keeps one file per day folder.
+    (closed.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(history_dir))
     return result
 

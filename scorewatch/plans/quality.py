@@ -303,7 +303,8 @@ def daily_quality_check(spark: SparkSession, root: str, history_dir: str | None
     history_dir = history_dir or work_dir(spark, "daily_quality_history")
     last_day = result.agg(F.max("day")).first()[0]
     closed = result.filter(F.col("day") < F.lit(last_day)) if last_day is not None else result
-    (closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Days x columns rows: one task per day keeps one file per day folder.
+    (closed.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(history_dir))
     return result
 

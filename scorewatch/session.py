@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "scorewatch",
@@ -58,6 +59,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The rows are persisted first: an eager checkpoint runs one job to count them and
+    another to write the files, and without the persisted copy the second job would
+    compute the whole plan again. The persisted copy is released once written."""
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return out
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder.
 

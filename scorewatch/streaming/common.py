@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewatch.session import ensure_checkpoint_dir
+from scorewatch.session import checkpoint, ensure_checkpoint_dir
 from scorewatch.sources.tables import read_table
 
 
@@ -46,7 +46,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str])
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     else:
         merged = updates
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    checkpoint(merged).write.mode("overwrite").parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:

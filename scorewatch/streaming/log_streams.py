@@ -20,7 +20,7 @@ from scorewatch.functions.columns import (finite_or_null, is_missing, is_null_or
 from scorewatch.operators.calibration import apply_isotonic, fit_isotonic
 from scorewatch.plans.common import long_values
 from scorewatch.plans.quality import decile_edges
-from scorewatch.session import ensure_checkpoint_dir, work_dir
+from scorewatch.session import checkpoint, ensure_checkpoint_dir, work_dir
 from scorewatch.sources.log import clean_log_table, first_per_key, reference_rows
 from scorewatch.spec import FEATURES
 from scorewatch.streaming.common import path_exists, run_available, table_stream, upsert
@@ -50,9 +50,10 @@ def prediction_log_ingest(spark: SparkSession, root: str, table_dir: str | None
             old = spark.read.parquet(table).join(F.broadcast(dates), "scored_date", "left_semi")
             both = old.unionByName(clean.select(*old.columns))
             clean = first_per_key(both, "pred_id", [F.col("logged_at").asc()])
-        clean = clean.checkpoint(eager=True)
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("scored_date").parquet(table))
+        clean = checkpoint(clean)
+        # Contiguous date ranges per task: each task writes few date folders, not all.
+        (clean.repartitionByRange("scored_date", "pred_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("scored_date").parquet(table))
 
     run_available(table_stream(spark, root, "predictions").writeStream.foreachBatch(handle),
                   os.path.join(table_dir, "_checkpoint"))
