@@ -49,6 +49,22 @@ class LinearModel:
         return out
 
 
+def save_linear_model(spark, model: LinearModel, path: str) -> None:
+    """Store a model's parameters as a one-row JSON document."""
+    spark.createDataFrame(
+        [(model.version, model.features, model.means, model.scales, model.coefficients, model.intercept)],
+        MODEL_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+
+
+def load_linear_model(spark, path: str) -> LinearModel:
+    """Reload a model stored by :func:`save_linear_model` (or published by training)."""
+    return model_from_row(spark.read.schema(MODEL_SCHEMA).json(path).first())
+
+
+MODEL_SCHEMA = ("model_version string, features array<string>, means array<double>, scales array<double>, "
+                "coefficients array<double>, intercept double")
+
+
 def model_from_row(row) -> LinearModel:
     return LinearModel(row["model_version"], list(row["features"]), list(row["means"]), list(row["scales"]),
                        list(row["coefficients"]), float(row["intercept"]))

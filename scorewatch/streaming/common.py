@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.session import checkpoint, ensure_checkpoint_dir
-from scorewatch.sources.tables import read_table
+from scorewatch.sources.tables import path_exists, read_table
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -28,13 +28,6 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> None:
     """Replace the rows of ``keys`` found in ``updates`` and keep all others.
 

@@ -119,3 +119,26 @@ def test_logistic_fit_matches_newton(spark):
         beta -= np.linalg.solve(H, g)
     assert model.intercept == pytest.approx(beta[0], abs=1e-4)
     np.testing.assert_allclose(model.coefficients, beta[1:], atol=1e-4)
+
+
+def test_published_model_reloads_and_scores_the_same(spark, tmp_path):
+    from scorewatch.operators.model import LinearModel, load_linear_model, save_linear_model
+    m = LinearModel("test-v1", ["a", "b"], [1.0, 2.0], [0.5, 4.0], [0.3, -1.2], 0.1)
+    save_linear_model(spark, m, str(tmp_path / "model"))
+    back = load_linear_model(spark, str(tmp_path / "model"))
+    assert back == m
+    df = spark.createDataFrame([(1.5, 3.0), (0.0, -1.0)], "a double, b double")
+    got = [r.p for r in df.select(back.score().alias("p")).collect()]
+    want = [1 / (1 + np.exp(-(0.1 + 0.3 * (a - 1) / 0.5 - 1.2 * (b - 2) / 4))) for a, b in [(1.5, 3.0), (0.0, -1.0)]]
+    np.testing.assert_allclose(got, want, rtol=1e-12)
+
+
+def test_tables_read_from_csv_give_the_same_drift(spark, sf001, tmp_path):
+    from scorewatch.plans.drift import ks_drift
+    from scorewatch.sources.tables import read_table
+    root = str(tmp_path)
+    read_table(spark, sf001, "reference_rows").write.option("header", True).csv(f"{root}/reference_rows.csv")
+    read_table(spark, sf001, "predictions").write.parquet(f"{root}/predictions.parquet")
+    a = ks_drift(spark, sf001).toPandas()
+    b = ks_drift(spark, root).toPandas()
+    pd.testing.assert_frame_equal(a, b)
