@@ -34,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A headered CSV file or folder with the declared schema of ``name``."""
     return spark.read.schema(TABLE_SCHEMAS[name]).option("header", True).csv(path)

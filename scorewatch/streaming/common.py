@@ -7,16 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.session import checkpoint, ensure_checkpoint_dir
-from scorewatch.sources.tables import path_exists, read_table
+from scorewatch.sources.tables import is_directory, path_exists, read_table, table_path
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` files as a stream, with the table's own schema."""
+    """Read the table ``name`` as a stream of Parquet files, with the table's own schema.
+
+    A table stored as a folder of part files streams that folder (new files become new
+    micro-batches); a table stored as a single file streams just that file."""
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -105,3 +105,11 @@ def test_daily_bins_stream_counts_each_prediction_once(spark, sf001, tmp_path_fa
     n_ids = spark.read.parquet(f"{sf001}/predictions.parquet").select("pred_id").distinct().count()
     per_feature = {r.feature: r.n for r in bins.groupBy("feature").agg(F.sum("n").alias("n")).collect()}
     assert set(per_feature.values()) == {n_ids}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("folders"))
+    spark.read.parquet(f"{sf001}/predictions.parquet").repartition(3).write.parquet(f"{root}/predictions.parquet")
+    out = log_streams.prediction_log_ingest(spark, root, table_dir=str(tmp_path_factory.mktemp("t")))
+    n_ids = spark.read.parquet(f"{sf001}/predictions.parquet").select("pred_id").distinct().count()
+    assert out.count() == n_ids and out.select("pred_id").distinct().count() == n_ids
