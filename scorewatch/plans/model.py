@@ -43,6 +43,7 @@ def model_registry_lookup(spark: SparkSession, root: str, version: str | None =
     if version is not None:
         chosen = models.filter(normalized_version("model_version") == version.strip().lower())
     else:
+        # The registry holds a handful of versions: this window spans a few rows.
         w = Window.orderBy(F.col("trained_at").desc())
         chosen = models.filter(F.col("status") == "active").withColumn("_r", F.row_number().over(w)).filter(
             F.col("_r") == 1).drop("_r")

@@ -364,7 +364,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("delay_s").alias("max_delay_seconds"))
     # Nearest-rank p99 per day from counts of each whole-second delay.
     vc = raw.groupBy("day", F.col("delay_s").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    run = running_sums(vc, ["day"], ["value"], ["n"], n_buckets=1).join(
+    run = running_sums(vc, ["day"], ["value"], ["n"]).join(
         F.broadcast(a.select("day", "n_lines")), "day")
     need = F.floor((F.lit(99) * F.col("n_lines") + F.lit(99)) / F.lit(100))
     p99 = run.filter(F.col("cum_n") >= need).groupBy("day").agg(F.min("value").alias("p99_delay_seconds"))

@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "scorewatch",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
