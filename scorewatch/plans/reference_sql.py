@@ -239,3 +239,141 @@ SELECT feature, CAST(n AS BIGINT) AS n_reference, CAST(m AS BIGINT) AS n_current
          FROM range(1, 101) r(j)), 0.0), 1.0) END AS p_value
 FROM p
 """
+
+_FEATURE_VALUES = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), sides AS (
+  SELECT 0 AS cur, age, limit_bal, pay_delay, bill_amt, pay_amt, prob FROM reference_rows
+  UNION ALL SELECT 1, age, limit_bal, pay_delay, bill_amt, pay_amt, prob FROM log
+), long AS (
+  SELECT cur, 'age' AS feature, CAST(age AS DOUBLE) AS v FROM sides
+  UNION ALL SELECT cur, 'limit_bal', limit_bal FROM sides
+  UNION ALL SELECT cur, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM sides
+  UNION ALL SELECT cur, 'bill_amt', bill_amt FROM sides
+  UNION ALL SELECT cur, 'pay_amt', pay_amt FROM sides
+  UNION ALL SELECT cur, 'prob', prob FROM sides
+), fin AS (
+  SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v)
+)"""
+
+WASSERSTEIN_DRIFT_SQL = _FEATURE_VALUES + """
+, tot AS (
+  SELECT feature, count(*) FILTER (WHERE cur = 0) AS n, count(*) FILTER (WHERE cur = 1) AS m,
+         stddev_pop(v) FILTER (WHERE cur = 0) AS sd
+  FROM fin GROUP BY feature
+), vc AS (
+  SELECT feature, v, count(*) FILTER (WHERE cur = 0) AS a, count(*) FILTER (WHERE cur = 1) AS b
+  FROM fin GROUP BY feature, v
+), cdf AS (
+  SELECT vc.feature, v, sum(a) OVER w / tot.n AS fr, sum(b) OVER w / tot.m AS fc,
+         lead(v) OVER (PARTITION BY vc.feature ORDER BY v) AS nv, tot.sd
+  FROM vc JOIN tot USING (feature)
+  WINDOW w AS (PARTITION BY vc.feature ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT feature, sum(abs(fr - fc) * coalesce(nv - v, 0)) / greatest(any_value(sd), 0.001) AS distance
+FROM cdf GROUP BY feature
+"""
+
+ROC_CURVE_SQL = _LOG_AND_LABELS + """
+, m AS (
+  SELECT side, prob, CAST(sum(label) AS DOUBLE) AS p, CAST(sum(1 - label) AS DOUBLE) AS q
+  FROM scored GROUP BY side, prob
+), c AS (
+  SELECT side, prob,
+         sum(p) OVER w AS p_ge, sum(q) OVER w AS q_ge,
+         sum(p) OVER (PARTITION BY side) AS p_all, sum(q) OVER (PARTITION BY side) AS q_all
+  FROM m
+  WINDOW w AS (PARTITION BY side ORDER BY prob DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT side, prob AS threshold, CASE WHEN q_all > 0 THEN q_ge / q_all END AS fpr,
+       CASE WHEN p_all > 0 THEN p_ge / p_all END AS tpr
+FROM c
+"""
+
+PR_CURVE_SQL = _LOG_AND_LABELS + """
+, m AS (
+  SELECT side, prob, CAST(sum(label) AS DOUBLE) AS p, CAST(sum(1 - label) AS DOUBLE) AS q
+  FROM scored GROUP BY side, prob
+), c AS (
+  SELECT side, prob, sum(p) OVER w AS p_ge, sum(q) OVER w AS q_ge, sum(p) OVER (PARTITION BY side) AS p_all
+  FROM m
+  WINDOW w AS (PARTITION BY side ORDER BY prob DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT side, prob AS threshold, CASE WHEN p_ge + q_ge > 0 THEN p_ge / (p_ge + q_ge) END AS precision,
+       CASE WHEN p_all > 0 THEN p_ge / p_all END AS recall
+FROM c
+"""
+
+CLASS_REPORT_SQL = _LOG_AND_LABELS + """
+, c AS (
+  SELECT side, count(*) AS n,
+         count(*) FILTER (WHERE prob >= 0.40 AND label = 1) AS tp,
+         count(*) FILTER (WHERE prob >= 0.40 AND label = 0) AS fp,
+         count(*) FILTER (WHERE prob < 0.40 AND label = 0) AS tn,
+         count(*) FILTER (WHERE prob < 0.40 AND label = 1) AS fn
+  FROM scored GROUP BY side
+), k AS (
+  SELECT side, 1 AS class_label, tp AS hit, fp AS wrong, fn AS missed, n FROM c
+  UNION ALL SELECT side, 0, tn, fn, fp, n FROM c
+), r AS (
+  SELECT *, CASE WHEN hit + wrong > 0 THEN hit / (hit + wrong) END AS precision,
+            CASE WHEN hit + missed > 0 THEN hit / (hit + missed) END AS recall FROM k
+)
+SELECT side, CAST(class_label AS INTEGER) AS class_label, CAST(hit + missed AS BIGINT) AS support,
+       (hit + missed) / n AS share, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+NUMERIC_PROFILE_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), sides AS (
+  SELECT 'reference' AS side, age, limit_bal, pay_delay, bill_amt, pay_amt, prob FROM reference_rows
+  UNION ALL SELECT 'current', age, limit_bal, pay_delay, bill_amt, pay_amt, prob FROM log
+), long AS (
+  SELECT side, 'age' AS column_name, CAST(age AS DOUBLE) AS x FROM sides
+  UNION ALL SELECT side, 'limit_bal', limit_bal FROM sides
+  UNION ALL SELECT side, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM sides
+  UNION ALL SELECT side, 'bill_amt', bill_amt FROM sides
+  UNION ALL SELECT side, 'pay_amt', pay_amt FROM sides
+  UNION ALL SELECT side, 'prob', prob FROM sides
+), modes AS (
+  SELECT side, column_name, x AS mode FROM (
+    SELECT side, column_name, x, count(*) AS c FROM long
+    WHERE x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x) GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY side, column_name ORDER BY c DESC, x ASC) = 1
+), agg AS (
+  SELECT side, column_name, CAST(count(*) AS BIGINT) AS n_rows,
+         CAST(count(*) FILTER (WHERE x IS NULL OR isnan(x)) AS BIGINT) AS n_missing,
+         CAST(count(*) FILTER (WHERE isinf(x)) AS BIGINT) AS n_infinite,
+         avg(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS mean,
+         stddev_samp(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS std,
+         min(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS min,
+         quantile_cont(x, 0.25) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS p25,
+         quantile_cont(x, 0.5) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS p50,
+         quantile_cont(x, 0.75) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS p75,
+         max(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS max,
+         CAST(count(DISTINCT x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS BIGINT) AS n_distinct
+  FROM long GROUP BY side, column_name
+)
+SELECT a.side, a.column_name, n_rows, n_missing, n_infinite, mean, std, min, p25, p50, p75, max,
+       CASE WHEN n_rows - n_missing - n_infinite > 0 THEN n_distinct END AS n_distinct, m.mode
+FROM agg a LEFT JOIN modes m USING (side, column_name)
+"""
+
+CHUNK_BY_SIZE_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), pos AS (
+  SELECT 'reference' AS side, ref_id AS row_id,
+         row_number() OVER (ORDER BY observed_at, ref_id) - 1 AS position FROM reference_rows
+  UNION ALL
+  SELECT 'current', pred_id, row_number() OVER (ORDER BY scored_at, pred_id) - 1 FROM log
+)
+SELECT side, row_id, CAST(position AS BIGINT) AS position, CAST(position // 200 AS BIGINT) AS chunk_index FROM pos
+"""
