@@ -377,3 +377,105 @@ WITH log AS (
 )
 SELECT side, row_id, CAST(position AS BIGINT) AS position, CAST(position // 200 AS BIGINT) AS chunk_index FROM pos
 """
+
+_LABELED_LOG = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), lab AS (
+  SELECT pred_id, label FROM outcomes WHERE label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY observed_at DESC, outcome_id DESC) = 1
+)"""
+
+MONTHLY_PERFORMANCE_AUDIT_SQL = _LABELED_LOG + """
+, r AS (
+  SELECT date_trunc('month', CAST(l.scored_at AT TIME ZONE 'UTC' AS DATE)) AS month, l.prob, b.label
+  FROM log l JOIN lab b USING (pred_id) WHERE l.prob IS NOT NULL AND NOT isnan(l.prob)
+), m AS (
+  SELECT month, prob, CAST(sum(label) AS DOUBLE) AS p, CAST(sum(1 - label) AS DOUBLE) AS q FROM r GROUP BY month, prob
+), a AS (
+  SELECT month, sum(p * (coalesce(below, 0) + q / 2)) AS t, sum(p) AS sp, sum(q) AS sq FROM (
+    SELECT *, sum(q) OVER (PARTITION BY month ORDER BY prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below
+    FROM m) GROUP BY month
+), c AS (
+  SELECT month, count(*) AS n,
+         count(*) FILTER (WHERE prob >= 0.40 AND label = 1) AS tp,
+         count(*) FILTER (WHERE prob >= 0.40 AND label = 0) AS fp,
+         count(*) FILTER (WHERE prob < 0.40 AND label = 1) AS fn,
+         avg(label) AS positive_rate, avg(prob) AS mean_prob
+  FROM r GROUP BY month
+), s AS (
+  SELECT c.*, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+              CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall, a.t, a.sp, a.sq
+  FROM c JOIN a USING (month)
+)
+SELECT CAST(month AS DATE) AS month, CAST(n AS BIGINT) AS n_labeled,
+       CASE WHEN sp > 0 AND sq > 0 THEN t / (sp * sq) END AS auc, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1,
+       positive_rate, mean_prob
+FROM s
+"""
+
+PARTNER_QUALITY_REPORT_SQL = _LABELED_LOG + """
+, r AS (
+  SELECT l.partner_id, l.prob, b.label FROM log l LEFT JOIN lab b USING (pred_id)
+), m AS (
+  SELECT partner_id, prob, CAST(sum(label) AS DOUBLE) AS p, CAST(sum(1 - label) AS DOUBLE) AS q
+  FROM r WHERE label IS NOT NULL AND prob IS NOT NULL AND NOT isnan(prob) GROUP BY partner_id, prob
+), a AS (
+  SELECT partner_id, sum(p * (coalesce(below, 0) + q / 2)) AS t, sum(p) AS sp, sum(q) AS sq FROM (
+    SELECT *, sum(q) OVER (PARTITION BY partner_id ORDER BY prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS below FROM m) GROUP BY partner_id
+), g AS (
+  SELECT partner_id, count(*) AS n_predictions,
+         avg(prob) FILTER (WHERE prob IS NOT NULL AND NOT isnan(prob)) AS mean_prob,
+         count(label) AS n_labeled, avg(label) AS positive_rate
+  FROM r GROUP BY partner_id
+)
+SELECT g.partner_id, trim(p.name) AS name, CAST(n_predictions AS BIGINT) AS n_predictions, mean_prob,
+       CAST(n_labeled AS BIGINT) AS n_labeled, positive_rate,
+       CASE WHEN a.sp > 0 AND a.sq > 0 THEN a.t / (a.sp * a.sq) END AS realized_auc
+FROM g LEFT JOIN partners p USING (partner_id) LEFT JOIN a USING (partner_id)
+"""
+
+LATE_LABEL_JOIN_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), lab AS (
+  SELECT o.pred_id, o.label FROM outcomes o JOIN log l USING (pred_id)
+  WHERE o.label IS NOT NULL AND o.observed_at >= l.scored_at
+  QUALIFY row_number() OVER (PARTITION BY o.pred_id ORDER BY o.observed_at DESC, o.outcome_id DESC) = 1
+), r AS (
+  SELECT CAST(date_trunc('month', CAST(l.scored_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month, l.prob, b.label
+  FROM log l LEFT JOIN lab b USING (pred_id)
+)
+SELECT month, CAST(count(*) AS BIGINT) AS n_predictions, CAST(count(label) AS BIGINT) AS n_labeled,
+       count(label) / count(*) AS coverage, CAST(count(*) - count(label) AS BIGINT) AS n_pending,
+       avg(label) AS positive_rate,
+       avg(prob) FILTER (WHERE label IS NOT NULL AND prob IS NOT NULL AND NOT isnan(prob)) AS mean_prob
+FROM r GROUP BY month
+"""
+
+CATEGORICAL_PROFILE_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), v AS (
+  SELECT education AS x, count(*) FILTER (WHERE side = 0) AS r, count(*) FILTER (WHERE side = 1) AS c
+  FROM (SELECT 0 AS side, education FROM reference_rows UNION ALL SELECT 1, education FROM log)
+  WHERE education IS NOT NULL GROUP BY education
+), rm AS (
+  SELECT x AS ref_mode, r FROM v WHERE r > 0 QUALIFY row_number() OVER (ORDER BY r DESC, x ASC) = 1
+), cm AS (
+  SELECT x AS cur_mode, c FROM v WHERE c > 0 QUALIFY row_number() OVER (ORDER BY c DESC, x ASC) = 1
+)
+SELECT 'education' AS column_name,
+       CAST((SELECT count(*) FROM v WHERE r > 0) AS BIGINT) AS ref_distinct,
+       CAST((SELECT count(*) FROM v WHERE c > 0) AS BIGINT) AS cur_distinct,
+       CAST((SELECT ref_mode FROM rm) AS BIGINT) AS ref_mode, CAST((SELECT cur_mode FROM cm) AS BIGINT) AS cur_mode,
+       (SELECT r FROM rm) / (SELECT sum(r) FROM v) AS ref_mode_share,
+       (SELECT c FROM cm) / (SELECT sum(c) FROM v) AS cur_mode_share,
+       CAST((SELECT count(*) FROM v WHERE c > 0 AND r = 0) AS BIGINT) AS n_new,
+       CAST((SELECT count(*) FROM v WHERE r > 0 AND c = 0) AS BIGINT) AS n_absent
+"""
