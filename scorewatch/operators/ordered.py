@@ -60,14 +60,18 @@ def _numeric_key(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
+def buckets_for_rows(rows: int) -> int:
+    """Bucket count for a running sum over ``rows`` rows (1: a plain window per group)."""
+    if rows <= AUTO_MIN_ROWS:
+        return 1
+    return min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+
 def auto_buckets(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``df`` in the checkpoint folder and pick a bucket count from its size."""
     from scorewatch.session import checkpoint
     df = checkpoint(df)
-    rows = df.count()
-    if rows <= AUTO_MIN_ROWS:
-        return df, 1
-    return df, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+    return df, buckets_for_rows(df.count())
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sum_cols: list[str],

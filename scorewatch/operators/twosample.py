@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.functions.stats import chi2_sf, ks_p_value, normal_two_sided_p
 from scorewatch.operators.joins import HEAVY_ROWS, skew_safe_join
-from scorewatch.operators.ordered import AUTO_MIN_ROWS, MAX_BUCKETS, ROWS_PER_BUCKET, running_sums
+from scorewatch.operators.ordered import buckets_for_rows, running_sums
 from scorewatch.session import checkpoint
 
 GROUP = "_grp"
@@ -103,7 +103,7 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
     cur_rows = cur_counts.count()
     if n_buckets is None or group_buckets is None:
         size = ref_counts.count() + cur_rows
-        auto = 1 if size <= AUTO_MIN_ROWS else min(MAX_BUCKETS, -(-size // ROWS_PER_BUCKET))
+        auto = buckets_for_rows(size)
         n_buckets = auto if n_buckets is None else n_buckets
         group_buckets = auto if group_buckets is None else group_buckets
     t = _checkpoint(cdf_table(ref_counts, cur_counts.select("feature", "value").distinct(), rstats,
@@ -255,6 +255,9 @@ def whole_statistics(ref_long: DataFrame, cur_long: DataFrame, *, n_buckets: int
         F.sqrt(F.sum(F.col("n_r") * (F.col("value") - F.col("_mean")) * (F.col("value") - F.col("_mean")))
                / F.sum("n_r")).alias("_std"))
     totals = first.join(spread, "feature").drop("_mean")
+    if n_buckets is None:
+        # vc is already materialized: size the buckets from its row count.
+        n_buckets = buckets_for_rows(vc.count())
     run = running_sums(vc, ["feature"], ["value"], ["n_r", "n_c"], n_buckets=n_buckets, next_cols=["value"])
     # One row per feature.
     run = run.join(F.broadcast(totals), "feature")
