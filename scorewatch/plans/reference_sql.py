@@ -479,3 +479,83 @@ SELECT 'education' AS column_name,
        CAST((SELECT count(*) FROM v WHERE c > 0 AND r = 0) AS BIGINT) AS n_new,
        CAST((SELECT count(*) FROM v WHERE r > 0 AND c = 0) AS BIGINT) AS n_absent
 """
+
+# Both sides cut into chunks of 200 rows: the reference in (observed_at, ref_id)
+# order, the deduplicated log in (scored_at, pred_id) order.
+_CHUNKED_SIDES = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), ch AS (
+  SELECT 'reference' AS side, (row_number() OVER (ORDER BY observed_at, ref_id) - 1) // 200 AS chunk_index,
+         age, limit_bal, pay_delay, bill_amt, pay_amt, education, prob FROM reference_rows
+  UNION ALL
+  SELECT 'current', (row_number() OVER (ORDER BY scored_at, pred_id) - 1) // 200,
+         age, limit_bal, pay_delay, bill_amt, pay_amt, education, prob FROM log
+), long AS (
+  SELECT side, chunk_index, 'age' AS column_name, CAST(age AS DOUBLE) AS x FROM ch
+  UNION ALL SELECT side, chunk_index, 'limit_bal', limit_bal FROM ch
+  UNION ALL SELECT side, chunk_index, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM ch
+  UNION ALL SELECT side, chunk_index, 'bill_amt', bill_amt FROM ch
+  UNION ALL SELECT side, chunk_index, 'pay_amt', pay_amt FROM ch
+  UNION ALL SELECT side, chunk_index, 'education', CAST(education AS DOUBLE) FROM ch
+  UNION ALL SELECT side, chunk_index, 'prob', prob FROM ch
+)"""
+
+CHUNK_MISSING_RATE_SQL = _CHUNKED_SIDES + """
+, per AS (
+  SELECT side, chunk_index, column_name, count(*) AS n_rows,
+         avg(CASE WHEN x IS NULL OR isnan(x) OR isinf(x) THEN 1.0 ELSE 0.0 END) AS missing_share
+  FROM long GROUP BY side, chunk_index, column_name
+), thr AS (
+  SELECT column_name, least(greatest(avg(missing_share) - 3 * stddev_pop(missing_share), 0.0), 1.0) AS lo,
+         least(greatest(avg(missing_share) + 3 * stddev_pop(missing_share), 0.0), 1.0) AS hi
+  FROM per WHERE side = 'reference' GROUP BY column_name
+)
+SELECT CAST(chunk_index AS BIGINT) AS chunk_index, column_name, CAST(n_rows AS BIGINT) AS n_rows, missing_share,
+       lo AS lower_threshold, hi AS upper_threshold,
+       coalesce(missing_share < lo, false) OR coalesce(missing_share > hi, false) AS alert
+FROM per LEFT JOIN thr USING (column_name) WHERE side = 'current'
+"""
+
+CHUNK_SUMMARY_STATS_SQL = _CHUNKED_SIDES + """
+, fin AS (
+  SELECT side, chunk_index, column_name, CASE WHEN NOT isnan(x) AND NOT isinf(x) THEN x END AS x
+  FROM long WHERE column_name <> 'education'
+), per AS (
+  SELECT side, chunk_index, column_name, count(x) AS n_values, avg(x) AS mean, stddev_samp(x) AS std
+  FROM fin GROUP BY side, chunk_index, column_name
+), thr AS (
+  SELECT column_name, avg(mean) - 3 * stddev_pop(mean) AS lo, avg(mean) + 3 * stddev_pop(mean) AS hi
+  FROM per WHERE side = 'reference' AND mean IS NOT NULL GROUP BY column_name
+)
+SELECT CAST(chunk_index AS BIGINT) AS chunk_index, column_name, CAST(n_values AS BIGINT) AS n_values, mean, std,
+       lo AS lower_threshold, hi AS upper_threshold,
+       CASE WHEN mean IS NOT NULL THEN coalesce(mean < lo, false) OR coalesce(mean > hi, false) END AS alert
+FROM per LEFT JOIN thr USING (column_name) WHERE side = 'current'
+"""
+
+RULE_LABEL_SQL = """
+SELECT ref_id,
+       CASE WHEN pay_delay IS NULL OR bill_amt IS NULL OR isnan(bill_amt) OR isinf(bill_amt)
+                 OR limit_bal IS NULL OR isnan(limit_bal) OR isinf(limit_bal) OR limit_bal + 1 = 0 THEN NULL
+            ELSE CAST(0.5 * CAST(pay_delay > 2 AS INT) + 0.3 * CAST(bill_amt / (limit_bal + 1) > 0.7 AS INT) > 0.45
+                      AS INT) END AS rule_label,
+       label
+FROM reference_rows
+"""
+
+CLIP_FEATURES_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+)
+SELECT pred_id,
+       CASE WHEN limit_bal IS NULL OR isnan(limit_bal) THEN limit_bal
+            ELSE least(greatest(limit_bal, 10000.0), 800000.0) END AS limit_bal,
+       CASE WHEN bill_amt IS NULL OR isnan(bill_amt) THEN bill_amt
+            ELSE least(greatest(bill_amt, 0.0), 500000.0) END AS bill_amt,
+       CASE WHEN pay_amt IS NULL OR isnan(pay_amt) THEN pay_amt
+            ELSE least(greatest(pay_amt, 0.0), 200000.0) END AS pay_amt
+FROM log
+"""
