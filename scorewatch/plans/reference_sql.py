@@ -559,3 +559,52 @@ SELECT pred_id,
             ELSE least(greatest(pay_amt, 0.0), 200000.0) END AS pay_amt
 FROM log
 """
+
+STANDARD_SCALE_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), fin AS (
+  SELECT CASE WHEN NOT isinf(CAST(age AS DOUBLE)) THEN CAST(age AS DOUBLE) END AS age,
+         CASE WHEN NOT isnan(limit_bal) AND NOT isinf(limit_bal) THEN limit_bal END AS limit_bal,
+         CAST(pay_delay AS DOUBLE) AS pay_delay,
+         CASE WHEN NOT isnan(bill_amt) AND NOT isinf(bill_amt) THEN bill_amt END AS bill_amt,
+         CASE WHEN NOT isnan(pay_amt) AND NOT isinf(pay_amt) THEN pay_amt END AS pay_amt,
+         CAST(education AS DOUBLE) AS education
+  FROM reference_rows
+), fit AS (
+  SELECT avg(age) AS m_age, stddev_pop(age) AS s_age, avg(limit_bal) AS m_limit_bal,
+         stddev_pop(limit_bal) AS s_limit_bal, avg(pay_delay) AS m_pay_delay, stddev_pop(pay_delay) AS s_pay_delay,
+         avg(bill_amt) AS m_bill_amt, stddev_pop(bill_amt) AS s_bill_amt, avg(pay_amt) AS m_pay_amt,
+         stddev_pop(pay_amt) AS s_pay_amt, avg(education) AS m_education, stddev_pop(education) AS s_education
+  FROM fin
+)
+SELECT pred_id,
+       CASE WHEN age IS NOT NULL AND s_age > 0 THEN (age - m_age) / s_age END AS z_age,
+       CASE WHEN NOT isnan(limit_bal) AND NOT isinf(limit_bal) AND s_limit_bal > 0
+            THEN (limit_bal - m_limit_bal) / s_limit_bal END AS z_limit_bal,
+       CASE WHEN pay_delay IS NOT NULL AND s_pay_delay > 0 THEN (pay_delay - m_pay_delay) / s_pay_delay END AS z_pay_delay,
+       CASE WHEN NOT isnan(bill_amt) AND NOT isinf(bill_amt) AND s_bill_amt > 0
+            THEN (bill_amt - m_bill_amt) / s_bill_amt END AS z_bill_amt,
+       CASE WHEN NOT isnan(pay_amt) AND NOT isinf(pay_amt) AND s_pay_amt > 0
+            THEN (pay_amt - m_pay_amt) / s_pay_amt END AS z_pay_amt,
+       CASE WHEN education IS NOT NULL AND s_education > 0
+            THEN (education - m_education) / s_education END AS z_education
+FROM log, fit
+"""
+
+CLASS_SEPARATION_SQL = _LOG_AND_LABELS + """
+, grid AS (
+  SELECT * FROM (VALUES ('reference'), ('current')) s(side), (VALUES (0), (1)) a(actual), range(10) b(bin)
+), cells AS (
+  SELECT side, label AS actual, least(CAST(floor(prob * 10) AS INTEGER), 9) AS bin FROM scored
+), counts AS (
+  SELECT g.side, g.actual, g.bin, count(c.side) AS n
+  FROM grid g LEFT JOIN cells c ON c.side = g.side AND c.actual = g.actual AND c.bin = g.bin
+  GROUP BY g.side, g.actual, g.bin
+)
+SELECT side, CAST(actual AS INTEGER) AS actual, CAST(bin AS INTEGER) AS bin, CAST(n AS BIGINT) AS n,
+       CASE WHEN sum(n) OVER (PARTITION BY side, actual) > 0
+            THEN n / sum(n) OVER (PARTITION BY side, actual) END AS share
+FROM counts
+"""
