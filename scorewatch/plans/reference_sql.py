@@ -608,3 +608,53 @@ SELECT side, CAST(actual AS INTEGER) AS actual, CAST(bin AS INTEGER) AS bin, CAS
             THEN n / sum(n) OVER (PARTITION BY side, actual) END AS share
 FROM counts
 """
+
+DATASET_PROFILE_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), sides AS (
+  SELECT 'reference' AS side, CAST(age AS DOUBLE) AS age, limit_bal, CAST(pay_delay AS DOUBLE) AS pay_delay,
+         bill_amt, pay_amt, CAST(education AS DOUBLE) AS education, prob FROM reference_rows
+  UNION ALL
+  SELECT 'current', CAST(age AS DOUBLE), limit_bal, CAST(pay_delay AS DOUBLE), bill_amt, pay_amt,
+         CAST(education AS DOUBLE), prob FROM log
+), rows AS (
+  SELECT side, count(*) AS n_rows,
+         count(*) FILTER (WHERE (age IS NULL OR isnan(age) OR isinf(age))
+                          AND (limit_bal IS NULL OR isnan(limit_bal) OR isinf(limit_bal))
+                          AND (pay_delay IS NULL OR isnan(pay_delay) OR isinf(pay_delay))
+                          AND (bill_amt IS NULL OR isnan(bill_amt) OR isinf(bill_amt))
+                          AND (pay_amt IS NULL OR isnan(pay_amt) OR isinf(pay_amt))
+                          AND (education IS NULL OR isnan(education) OR isinf(education))
+                          AND (prob IS NULL OR isnan(prob) OR isinf(prob))) AS n_empty_rows
+  FROM sides GROUP BY side
+), tuples AS (
+  SELECT side, count(*) AS n_tuples FROM (
+    SELECT DISTINCT side, age, limit_bal, pay_delay, bill_amt, pay_amt, education, prob FROM sides)
+  GROUP BY side
+), long AS (
+  SELECT side, 'age' AS column_name, age AS x FROM sides
+  UNION ALL SELECT side, 'limit_bal', limit_bal FROM sides
+  UNION ALL SELECT side, 'pay_delay', pay_delay FROM sides
+  UNION ALL SELECT side, 'bill_amt', bill_amt FROM sides
+  UNION ALL SELECT side, 'pay_amt', pay_amt FROM sides
+  UNION ALL SELECT side, 'education', education FROM sides
+  UNION ALL SELECT side, 'prob', prob FROM sides
+), vc AS (
+  SELECT side, column_name, x, count(*) AS n FROM long
+  WHERE x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x) GROUP BY side, column_name, x
+), per_col AS (
+  SELECT side, column_name, count(*) AS k, max(n) AS top FROM vc GROUP BY side, column_name
+), col_stats AS (
+  SELECT p.side, count(*) FILTER (WHERE k = 1) AS n_constant,
+         count(*) FILTER (WHERE top >= 0.95 * r.n_rows) AS n_almost, count(*) AS n_nonempty
+  FROM per_col p JOIN rows r USING (side) GROUP BY p.side
+)
+SELECT r.side, CAST(n_rows AS BIGINT) AS n_rows, CAST(7 AS INTEGER) AS n_columns,
+       CAST(coalesce(n_constant, 0) AS INTEGER) AS n_constant_columns,
+       CAST(coalesce(n_almost, 0) AS INTEGER) AS n_almost_constant_columns,
+       CAST(7 - coalesce(n_nonempty, 0) AS INTEGER) AS n_empty_columns,
+       CAST(n_empty_rows AS BIGINT) AS n_empty_rows, CAST(n_rows - n_tuples AS BIGINT) AS n_duplicate_rows
+FROM rows r JOIN tuples t USING (side) LEFT JOIN col_stats c USING (side)
+"""
