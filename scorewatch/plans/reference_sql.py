@@ -658,3 +658,16 @@ SELECT r.side, CAST(n_rows AS BIGINT) AS n_rows, CAST(7 AS INTEGER) AS n_columns
        CAST(n_empty_rows AS BIGINT) AS n_empty_rows, CAST(n_rows - n_tuples AS BIGINT) AS n_duplicate_rows
 FROM rows r JOIN tuples t USING (side) LEFT JOIN col_stats c USING (side)
 """
+
+RISK_BAND_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+)
+SELECT pred_id, prob,
+       CASE WHEN prob IS NULL OR isnan(prob) OR isinf(prob) THEN prob
+            ELSE CAST(round(CAST(CAST(prob AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) END AS prob_4dp,
+       CASE WHEN prob IS NULL OR isnan(prob) THEN NULL
+            WHEN prob >= 0.70 THEN 'HIGH' WHEN prob >= 0.40 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
+FROM log
+"""
