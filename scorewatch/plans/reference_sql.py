@@ -671,3 +671,45 @@ SELECT pred_id, prob,
             WHEN prob >= 0.70 THEN 'HIGH' WHEN prob >= 0.40 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
 FROM log
 """
+
+JS_DRIFT_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), sides AS (
+  SELECT 0 AS cur, age, limit_bal, pay_delay, bill_amt, pay_amt, education FROM reference_rows
+  UNION ALL SELECT 1, age, limit_bal, pay_delay, bill_amt, pay_amt, education FROM log
+), long AS (
+  SELECT cur, 'age' AS feature, CAST(age AS DOUBLE) AS v FROM sides
+  UNION ALL SELECT cur, 'limit_bal', limit_bal FROM sides
+  UNION ALL SELECT cur, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM sides
+  UNION ALL SELECT cur, 'bill_amt', bill_amt FROM sides
+  UNION ALL SELECT cur, 'pay_amt', pay_amt FROM sides
+  UNION ALL SELECT cur, 'education', CAST(education AS DOUBLE) FROM sides
+), fin AS (
+  SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v)
+), summ AS (
+  SELECT feature, min(v) AS lo, max(v) AS hi, count(*) FILTER (WHERE cur = 0) AS n,
+         count(*) FILTER (WHERE cur = 1) AS m, count(DISTINCT v) AS k
+  FROM fin GROUP BY feature
+), s2 AS (
+  SELECT summ.*, (fs.kind = 'numeric' AND k > 20) AS binned, CAST(ceil(log2(n + m)) + 1 AS BIGINT) AS b
+  FROM summ JOIN feature_specs fs USING (feature)
+), cells AS (
+  SELECT fin.feature,
+         CASE WHEN binned THEN least(floor((v - lo) / ((hi - lo) / b)), b - 1) ELSE v END AS cell,
+         count(*) FILTER (WHERE cur = 0) AS n_r, count(*) FILTER (WHERE cur = 1) AS n_c
+  FROM fin JOIN s2 USING (feature) GROUP BY ALL
+), shares AS (
+  SELECT feature, n_r / n AS p, n_c / m AS q FROM cells JOIN s2 USING (feature) WHERE n > 0 AND m > 0
+), per AS (
+  SELECT feature, sum(CASE WHEN p > 0 THEN 0.5 * p * ln(p / ((p + q) / 2)) ELSE 0.0 END
+                      + CASE WHEN q > 0 THEN 0.5 * q * ln(q / ((p + q) / 2)) ELSE 0.0 END) AS js
+  FROM shares GROUP BY feature
+), feats AS (
+  SELECT * FROM (VALUES ('age'), ('limit_bal'), ('pay_delay'), ('bill_amt'), ('pay_amt'), ('education')) t(feature)
+)
+SELECT feats.feature, CAST(CASE WHEN binned THEN b ELSE k END AS BIGINT) AS n_cells,
+       CASE WHEN n > 0 AND m > 0 THEN sqrt(greatest(js, 0.0)) END AS distance
+FROM feats LEFT JOIN s2 USING (feature) LEFT JOIN per USING (feature)
+"""
