@@ -713,3 +713,39 @@ SELECT feats.feature, CAST(CASE WHEN binned THEN b ELSE k END AS BIGINT) AS n_ce
        CASE WHEN n > 0 AND m > 0 THEN sqrt(greatest(js, 0.0)) END AS distance
 FROM feats LEFT JOIN s2 USING (feature) LEFT JOIN per USING (feature)
 """
+
+FEATURE_HISTOGRAMS_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), sides AS (
+  SELECT 'reference' AS side, age, limit_bal, pay_delay, bill_amt, pay_amt, education FROM reference_rows
+  UNION ALL SELECT 'current', age, limit_bal, pay_delay, bill_amt, pay_amt, education FROM log
+), long AS (
+  SELECT side, 'age' AS feature, CAST(age AS DOUBLE) AS v FROM sides
+  UNION ALL SELECT side, 'limit_bal', limit_bal FROM sides
+  UNION ALL SELECT side, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM sides
+  UNION ALL SELECT side, 'bill_amt', bill_amt FROM sides
+  UNION ALL SELECT side, 'pay_amt', pay_amt FROM sides
+  UNION ALL SELECT side, 'education', CAST(education AS DOUBLE) FROM sides
+), fin AS (
+  SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v)
+), rng AS (
+  SELECT feature, min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 30 AS width FROM fin GROUP BY feature
+), counts AS (
+  SELECT fin.feature, side,
+         CASE WHEN hi = lo THEN 0 ELSE CAST(least(floor((v - lo) / width), 29) AS INTEGER) END AS bin,
+         count(*) AS n
+  FROM fin JOIN rng USING (feature) GROUP BY ALL
+), grid AS (
+  SELECT rng.*, s.side, b.bin FROM rng, (VALUES ('reference'), ('current')) s(side),
+         (SELECT CAST(range AS INTEGER) AS bin FROM range(30)) b
+  WHERE hi <> lo OR b.bin = 0
+)
+SELECT g.feature, g.side, g.bin,
+       g.lo + g.bin * CASE WHEN g.hi = g.lo THEN 0.0 ELSE g.width END AS bin_start,
+       g.lo + g.bin * CASE WHEN g.hi = g.lo THEN 0.0 ELSE g.width END
+            + CASE WHEN g.hi = g.lo THEN 0.0 ELSE g.width END AS bin_end,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM grid g LEFT JOIN counts c ON c.feature = g.feature AND c.side = g.side AND c.bin = g.bin
+"""
