@@ -749,3 +749,41 @@ SELECT g.feature, g.side, g.bin,
        CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM grid g LEFT JOIN counts c ON c.feature = g.feature AND c.side = g.side AND c.bin = g.bin
 """
+
+CORRELATION_SHIFT_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), sides AS (
+  SELECT 'reference' AS side, row_number() OVER () AS rid, age, limit_bal, pay_delay, bill_amt, pay_amt,
+         education, prob FROM reference_rows
+  UNION ALL
+  SELECT 'current', row_number() OVER (), age, limit_bal, pay_delay, bill_amt, pay_amt, education, prob FROM log
+), long AS (
+  SELECT side, rid, 1 AS pos, 'age' AS c, CAST(age AS DOUBLE) AS x FROM sides
+  UNION ALL SELECT side, rid, 2, 'limit_bal', limit_bal FROM sides
+  UNION ALL SELECT side, rid, 3, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM sides
+  UNION ALL SELECT side, rid, 4, 'bill_amt', bill_amt FROM sides
+  UNION ALL SELECT side, rid, 5, 'pay_amt', pay_amt FROM sides
+  UNION ALL SELECT side, rid, 6, 'education', CAST(education AS DOUBLE) FROM sides
+  UNION ALL SELECT side, rid, 7, 'prob', prob FROM sides
+), fin AS (
+  SELECT * FROM long WHERE x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)
+), agg AS (
+  SELECT a.side, a.c AS column_a, b.c AS column_b, count(*) AS n, covar_pop(a.x, b.x) AS cov,
+         stddev_pop(a.x) AS sa, stddev_pop(b.x) AS sb
+  FROM fin a JOIN fin b ON a.side = b.side AND a.rid = b.rid AND a.pos < b.pos
+  GROUP BY a.side, a.c, b.c
+), corrs AS (
+  SELECT side, column_a, column_b, CASE WHEN n >= 2 AND sa > 0 AND sb > 0 THEN cov / (sa * sb) END AS corr FROM agg
+), cols AS (
+  SELECT * FROM (VALUES (1, 'age'), (2, 'limit_bal'), (3, 'pay_delay'), (4, 'bill_amt'), (5, 'pay_amt'),
+                        (6, 'education'), (7, 'prob')) t(pos, c)
+), grid AS (
+  SELECT a.c AS column_a, b.c AS column_b FROM cols a JOIN cols b ON a.pos < b.pos
+)
+SELECT g.column_a, g.column_b, r.corr AS ref_corr, k.corr AS cur_corr, k.corr - r.corr AS delta
+FROM grid g
+LEFT JOIN corrs r ON r.side = 'reference' AND r.column_a = g.column_a AND r.column_b = g.column_b
+LEFT JOIN corrs k ON k.side = 'current' AND k.column_a = g.column_a AND k.column_b = g.column_b
+"""
