@@ -98,7 +98,19 @@ def _with_all_features(spark, stats: DataFrame, names: list[str]) -> DataFrame:
 
 
 def drift_test_selection(spark: SparkSession, root: str) -> DataFrame:
-    stats = whole_log_statistics(spark, root, list(FEATURES))
+    """Method and threshold per feature from its kind, reference size and distinct values.
+
+    Only counts are needed, so no test statistic is computed: (feature, value) counts
+    (partially aggregated before the exchange) give both side sizes and the distinct
+    count, also for a feature that one side lacks."""
+    columns = list(FEATURES)
+    ref, cur = _sides(spark, root, columns)
+    both = (long_values(ref, columns).withColumn("_cur", F.lit(0))
+            .unionByName(long_values(cur, columns).withColumn("_cur", F.lit(1))))
+    vc = both.groupBy("feature", "value").agg(F.count_if(F.col("_cur") == 0).alias("n_r"),
+                                              F.count_if(F.col("_cur") == 1).alias("n_c"))
+    stats = vc.groupBy("feature").agg(F.sum("n_r").alias("n_reference"), F.sum("n_c").alias("n_cur"),
+                                      F.count(F.lit(1)).alias("n_distinct"))
     kinds = feature_kinds(spark, root)
     t = kinds.join(F.broadcast(stats), "feature", "left")
     t = t.withColumn("method", choose_method(F.col("kind"), F.col("n_reference"), F.col("n_cur"),

@@ -787,3 +787,37 @@ FROM grid g
 LEFT JOIN corrs r ON r.side = 'reference' AND r.column_a = g.column_a AND r.column_b = g.column_b
 LEFT JOIN corrs k ON k.side = 'current' AND k.column_a = g.column_a AND k.column_b = g.column_b
 """
+
+DRIFT_TEST_SELECTION_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), sides AS (
+  SELECT 0 AS cur, age, limit_bal, pay_delay, bill_amt, pay_amt, education FROM reference_rows
+  UNION ALL SELECT 1, age, limit_bal, pay_delay, bill_amt, pay_amt, education FROM log
+), long AS (
+  SELECT cur, 'age' AS feature, CAST(age AS DOUBLE) AS v FROM sides
+  UNION ALL SELECT cur, 'limit_bal', limit_bal FROM sides
+  UNION ALL SELECT cur, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM sides
+  UNION ALL SELECT cur, 'bill_amt', bill_amt FROM sides
+  UNION ALL SELECT cur, 'pay_amt', pay_amt FROM sides
+  UNION ALL SELECT cur, 'education', CAST(education AS DOUBLE) FROM sides
+), stats AS (
+  SELECT feature, count(*) FILTER (WHERE cur = 0) AS n, count(*) FILTER (WHERE cur = 1) AS m,
+         count(DISTINCT v) AS k
+  FROM long WHERE v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v) GROUP BY feature
+), chosen AS (
+  SELECT fs.feature, fs.kind, coalesce(n, 0) AS n, coalesce(m, 0) AS m, coalesce(k, 0) AS k,
+         CASE WHEN coalesce(n, 0) = 0 OR coalesce(m, 0) = 0 THEN NULL
+              WHEN fs.kind = 'numeric' AND k > 5 AND n <= 1000 THEN 'ks'
+              WHEN fs.kind = 'numeric' AND k > 5 THEN 'wasserstein'
+              WHEN n <= 1000 AND k <= 2 THEN 'z'
+              WHEN n <= 1000 THEN 'chi2'
+              ELSE 'jensen_shannon' END AS method
+  FROM feature_specs fs LEFT JOIN stats USING (feature)
+)
+SELECT feature, kind, CAST(n AS BIGINT) AS n_reference, CAST(m AS BIGINT) AS n_current,
+       CAST(k AS BIGINT) AS n_distinct, method,
+       CASE WHEN method IN ('ks', 'z', 'chi2') THEN 0.05 WHEN method IS NOT NULL THEN 0.1 END::DOUBLE AS threshold
+FROM chosen
+"""

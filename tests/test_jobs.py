@@ -113,3 +113,20 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path_factory):
     out = log_streams.prediction_log_ingest(spark, root, table_dir=str(tmp_path_factory.mktemp("t")))
     n_ids = spark.read.parquet(f"{sf001}/predictions.parquet").select("pred_id").distinct().count()
     assert out.count() == n_ids and out.select("pred_id").distinct().count() == n_ids
+
+
+def test_selection_counts_a_feature_the_log_lacks(spark, data_root, tmp_path_factory):
+    # The log's bill_amt is blanked out for this test: the reference keeps its values.
+    src = f"{data_root}/sf0.001"
+    root = str(tmp_path_factory.mktemp("no_bill"))
+    for t in ["reference_rows", "feature_specs"]:
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    spark.read.parquet(f"{src}/predictions.parquet").withColumn(
+        "bill_amt", F.lit(None).cast("double")).write.parquet(f"{root}/predictions.parquet")
+    rows = {r.feature: r for r in drift.drift_test_selection(spark, root).collect()}
+    ref = spark.read.parquet(f"{src}/reference_rows.parquet")
+    finite = ref.filter(F.col("bill_amt").isNotNull() & ~F.isnan("bill_amt")
+                        & (F.abs("bill_amt") != float("inf"))).count()
+    bill = rows["bill_amt"]
+    assert (bill.n_reference, bill.n_current, bill.method, bill.threshold) == (finite, 0, None, None)
+    assert rows["age"].method is not None and rows["age"].n_current > 0
