@@ -247,10 +247,10 @@ def whole_statistics(ref_long: DataFrame, cur_long: DataFrame, *, n_buckets: int
             .unionByName(cur_long.select("feature", "value", F.lit(0).cast("long").alias("n_r"),
                                          F.lit(1).cast("long").alias("n_c"))))
     vc = _checkpoint(both.groupBy("feature", "value").agg(F.sum("n_r").alias("n_r"), F.sum("n_c").alias("n_c")))
-    first = vc.groupBy("feature").agg(
+    sizes = vc.groupBy("feature").agg(
         F.sum("n_r").alias("n_reference"), F.sum("n_c").alias("n_cur"),
-        (F.sum(F.col("n_r") * F.col("value")) / F.sum("n_r")).alias("_mean"))
-    first = first.filter((F.col("n_reference") > 0) & (F.col("n_cur") > 0))
+        F.try_divide(F.sum(F.col("n_r") * F.col("value")), F.sum("n_r")).alias("_mean"))
+    first = sizes.filter((F.col("n_reference") > 0) & (F.col("n_cur") > 0))
     spread = vc.join(F.broadcast(first.select("feature", "_mean")), "feature").groupBy("feature").agg(
         F.sqrt(F.sum(F.col("n_r") * (F.col("value") - F.col("_mean")) * (F.col("value") - F.col("_mean")))
                / F.sum("n_r")).alias("_std"))
@@ -290,9 +290,14 @@ def whole_statistics(ref_long: DataFrame, cur_long: DataFrame, *, n_buckets: int
         "chi2_statistic", (F.col("n_distinct") - 1).cast("long").alias("chi2_dof"),
         p_r.alias("p_ref"), p_c.alias("p_cur"), z.alias("z"),
         F.sqrt(F.greatest(F.col("_js"), F.lit(0.0))).alias("jensen_shannon"))
-    return (out.withColumn("chi2_p_value",
-                           F.when(F.col("n_new") > 0, F.lit(0.0))
-                           .when(F.col("chi2_dof") <= 0, F.lit(1.0))
-                           .otherwise(chi2_sf(F.col("chi2_statistic"), F.col("chi2_dof").cast("double"))))
-            .withColumn("z_p_value", F.when(F.col("z").isNull(), F.lit(1.0))
-                        .otherwise(normal_two_sided_p(F.col("z")))))
+    out = (out.withColumn("chi2_p_value",
+                          F.when(F.col("n_new") > 0, F.lit(0.0))
+                          .when(F.col("chi2_dof") <= 0, F.lit(1.0))
+                          .otherwise(chi2_sf(F.col("chi2_statistic"), F.col("chi2_dof").cast("double"))))
+           .withColumn("z_p_value", F.when(F.col("z").isNull(), F.lit(1.0))
+                       .otherwise(normal_two_sided_p(F.col("z")))))
+    # A feature that one side lacks keeps its side sizes, with null statistics.
+    # One row per feature on both sides of this join.
+    return (sizes.select("feature", "n_reference", "n_cur")
+            .join(F.broadcast(out.drop("n_reference", "n_cur")), "feature", "left")
+            .select(*out.columns))

@@ -197,8 +197,9 @@ def js_drift(spark: SparkSession, root: str) -> DataFrame:
              .groupBy("feature", "cell").agg(F.count_if(F.col("_cur") == 0).alias("n_r"),
                                              F.count_if(F.col("_cur") == 1).alias("n_c")))
     cells = cells.join(F.broadcast(summary.select("feature", "n", "m", "b", "k", "binned")), "feature")
-    p = F.col("n_r") / F.col("n")
-    q = F.col("n_c") / F.col("m")
+    # Shares are null on a side with no values; such a feature gets a null distance.
+    p = F.try_divide(F.col("n_r"), F.col("n"))
+    q = F.try_divide(F.col("n_c"), F.col("m"))
     mid = (p + q) / 2
     term = (F.when(p > 0, 0.5 * p * F.log(p / mid)).otherwise(F.lit(0.0))
             + F.when(q > 0, 0.5 * q * F.log(q / mid)).otherwise(F.lit(0.0)))

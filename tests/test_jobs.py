@@ -130,3 +130,27 @@ def test_selection_counts_a_feature_the_log_lacks(spark, data_root, tmp_path_fac
     bill = rows["bill_amt"]
     assert (bill.n_reference, bill.n_current, bill.method, bill.threshold) == (finite, 0, None, None)
     assert rows["age"].method is not None and rows["age"].n_current > 0
+
+
+def test_ks_keeps_side_sizes_when_one_side_is_empty(spark, data_root, tmp_path_factory):
+    # One feature is blanked out on one side for this test; the other tables are copies.
+    src = f"{data_root}/sf0.001"
+    for side, blank in [("predictions", "bill_amt"), ("reference_rows", "limit_bal")]:
+        root = str(tmp_path_factory.mktemp(f"blank_{blank}"))
+        for t in ["reference_rows", "predictions", "feature_specs"]:
+            df = spark.read.parquet(f"{src}/{t}.parquet")
+            if t == side:
+                df = df.withColumn(blank, F.lit(None).cast("double"))
+            df.write.parquet(f"{root}/{t}.parquet")
+        other = "reference_rows" if side == "predictions" else "predictions"
+        kept = spark.read.parquet(f"{src}/{other}.parquet")
+        if other == "predictions":
+            kept = kept.dropDuplicates(["pred_id"])
+        n_kept = kept.filter(F.col(blank).isNotNull() & ~F.isnan(blank) & (F.abs(blank) != float("inf"))).count()
+        row = {r.feature: r for r in drift.ks_drift(spark, root).collect()}[blank]
+        sizes = (row.n_reference, row.n_current) if side == "predictions" else (row.n_current, row.n_reference)
+        assert sizes == (n_kept, 0) and row.statistic is None and row.p_value is None
+        table = {r.feature: r for r in drift.drift_table(spark, root).collect()}
+        assert table[blank].method is None and table[blank].drifted is None
+        js = {r.feature: r for r in drift.js_drift(spark, root).collect()}
+        assert js[blank].distance is None and js["age"].distance is not None
