@@ -87,6 +87,9 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
 def fit_logistic(df: DataFrame, features: list[str], label: str = "label", max_iter: int = 200,
                  tol: float = 1e-12) -> tuple[LinearModel, LogisticRegressionModel]:
     means, scales = standardization(df, features)
+    flat = [f for f, s in zip(features, scales) if not s]
+    if flat:
+        raise ValueError(f"cannot standardize {flat}: no finite training values or no spread")
     z = [((F.col(f).cast("double") - F.lit(m)) / F.lit(s)).alias(f"z_{f}")
          for f, m, s in zip(features, means, scales)]
     # Two classes: the weight table has two rows.

@@ -100,7 +100,8 @@ def stream_daily_bin_counts(spark: SparkSession, root: str, out_dir: str | None
         if f == "education":
             b = x.cast("int")
         else:
-            b = sum(((x >= F.lit(e)).cast("int") for e in edges[f]), F.lit(0))
+            # A feature without reference values has no edges: its values fall in bin 0.
+            b = sum(((x >= F.lit(e)).cast("int") for e in edges.get(f, [])), F.lit(0))
         bins.append(F.when(is_missing(f), F.lit(-1)).otherwise(b).cast("int").alias(f))
     longs = s.select(utc_day("scored_at").alias("day"), *bins).unpivot(["day"], list(FEATURES), "feature", "bin")
     agg = longs.groupBy("day", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
