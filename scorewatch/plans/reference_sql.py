@@ -821,3 +821,52 @@ SELECT feature, kind, CAST(n AS BIGINT) AS n_reference, CAST(m AS BIGINT) AS n_c
        CASE WHEN method IN ('ks', 'z', 'chi2') THEN 0.05 WHEN method IS NOT NULL THEN 0.1 END::DOUBLE AS threshold
 FROM chosen
 """
+
+QUALITY_BY_FEATURE_SQL = """
+WITH log AS (
+  SELECT * FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY logged_at) = 1
+), lab AS (
+  SELECT pred_id, label FROM outcomes WHERE label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY observed_at DESC, outcome_id DESC) = 1
+), sides AS (
+  SELECT 'reference' AS side, prob, label, age, limit_bal, pay_delay, bill_amt, pay_amt, education FROM reference_rows
+  UNION ALL
+  SELECT 'current', l.prob, b.label, l.age, l.limit_bal, l.pay_delay, l.bill_amt, l.pay_amt, l.education
+  FROM log l JOIN lab b USING (pred_id)
+), scored AS (
+  SELECT * FROM sides WHERE prob IS NOT NULL AND NOT isnan(prob)
+), long AS (
+  SELECT side, prob, label, 'age' AS feature, CAST(age AS DOUBLE) AS v FROM scored
+  UNION ALL SELECT side, prob, label, 'limit_bal', limit_bal FROM scored
+  UNION ALL SELECT side, prob, label, 'pay_delay', CAST(pay_delay AS DOUBLE) FROM scored
+  UNION ALL SELECT side, prob, label, 'bill_amt', bill_amt FROM scored
+  UNION ALL SELECT side, prob, label, 'pay_amt', pay_amt FROM scored
+  UNION ALL SELECT side, prob, label, 'education', CAST(education AS DOUBLE) FROM scored
+), ref_vals AS (
+  SELECT 'age' AS feature, CAST(age AS DOUBLE) AS v FROM reference_rows
+  UNION ALL SELECT 'limit_bal', limit_bal FROM reference_rows
+  UNION ALL SELECT 'pay_delay', CAST(pay_delay AS DOUBLE) FROM reference_rows
+  UNION ALL SELECT 'bill_amt', bill_amt FROM reference_rows
+  UNION ALL SELECT 'pay_amt', pay_amt FROM reference_rows
+), ranked AS (
+  SELECT feature, v, row_number() OVER (PARTITION BY feature ORDER BY v) AS rk,
+         count(*) OVER (PARTITION BY feature) AS n
+  FROM ref_vals WHERE v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v)
+), edges AS (
+  SELECT r.feature, r.v AS e FROM ranked r, range(1, 10) k(k) WHERE r.rk = CAST(ceil(k.k * r.n / 10.0) AS BIGINT)
+), binned AS (
+  SELECT side, prob, label, feature,
+         CASE WHEN v IS NULL OR isnan(v) OR isinf(v) THEN -1
+              WHEN feature = 'education' THEN CAST(v AS INTEGER)
+              ELSE (SELECT count(*) FROM edges e WHERE e.feature = long.feature AND e.e <= long.v) END AS bin
+  FROM long
+)
+SELECT side, feature, CAST(bin AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE prob >= 0.40 AND label = 1) AS BIGINT) AS tp,
+       CAST(count(*) FILTER (WHERE prob >= 0.40 AND label <> 1) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE prob < 0.40 AND label <> 1) AS BIGINT) AS tn,
+       CAST(count(*) FILTER (WHERE prob < 0.40 AND label = 1) AS BIGINT) AS fn,
+       avg(CAST(label AS DOUBLE)) AS positive_rate, avg(prob) AS mean_prob
+FROM binned GROUP BY side, feature, bin
+"""
