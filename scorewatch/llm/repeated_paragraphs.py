@@ -15,44 +15,95 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewatch.llm.components import connected_components
-from scorewatch.llm.corpus import documents, group_starts, key_groups, stored, texts_of, utf8_rows
+from scorewatch.llm.corpus import documents, group_starts, key_groups, stored, texts_of
 from scorewatch.llm.exact_sets import exact_components
-from scorewatch.llm.word_sets import U64, band_keys, minima, mix, shingle_set
+from scorewatch.llm.word_sets import (LOWER, SHINGLE_WORDS, U64, band_keys, mix, seeds, windows, word_hashes,
+                                      word_spans)
 
 MIN_WORDS = 20
 MIN_PERCENT = 75
 #: 20 bands of three values: two paragraphs at the threshold miss each other once in 57,000 times.
 HASHES, BAND_ROWS = 60, 3
-
-
-def set_key(shingles: np.ndarray) -> bytes:
-    """128 bits that name a set of shingles."""
-    return np.array([mix(shingles).sum(), mix(shingles ^ U64(0xD6E8FEB86659FD93)).sum()], U64).tobytes()
+#: Texts are hashed together in runs of this many signs.
+SLICE_CHARS = 1_000_000
+
+
+def slices(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts that together hold about a million signs, with the place of their first one."""
+    start = held = 0
+    for n, text in enumerate(texts):
+        held += len(text)
+        if held >= SLICE_CHARS or n == len(texts) - 1:
+            yield start, texts[start:n + 1]
+            start, held = n + 1, 0
+
+
+class Lines:
+    """The lines of at least 20 words of some texts, with all their shingles in one array.
+
+    ``text`` and ``line`` say where a line stands; its shingles start at ``first``."""
+
+    def __init__(self, texts: list[str]):
+        joined = "\n".join(texts).encode()
+        data = np.frombuffer(joined, np.uint8)
+        breaks = np.flatnonzero(data == 0x0A)
+        words = word_hashes(LOWER[data])
+        at = np.searchsorted(breaks, word_spans(data)[0])
+        counts = np.bincount(at, minlength=len(breaks) + 1)
+        long = counts >= MIN_WORDS
+        self.sizes = counts[long] - SHINGLE_WORDS + 1
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.shingles = windows(words, SHINGLE_WORDS)
+        within = long[at] if len(at) else np.zeros(0, bool)
+        edge = SHINGLE_WORDS - 1
+        self.shingles = self.shingles[within[:-edge] & (at[:-edge] == at[edge:])] if len(at) > edge else self.shingles
+        per_text = np.array([t.count("\n") + 1 for t in texts])
+        where = np.flatnonzero(long)
+        self.text = np.repeat(np.arange(len(texts)), per_text)[where]
+        self.line = where - (np.cumsum(per_text) - per_text)[self.text]
+        bounds = np.concatenate(([-1], breaks, [len(data)]))
+        self.bytes = [joined[i + 1:j] for i, j in zip(bounds[where], bounds[where + 1])]
+
+    def keys(self) -> list[bytes]:
+        """128 bits per line that name its shingles."""
+        if not len(self.first):
+            return []
+        both = [np.add.reduceat(mix(self.shingles ^ U64(salt)), self.first) for salt in (0, 0xD6E8FEB86659FD93)]
+        return [k.tobytes() for k in np.column_stack(both)]
+
+    def bands(self) -> np.ndarray:
+        """The band keys of each line."""
+        mins = np.empty((len(self.first), HASHES), U64)
+        for n, factor in enumerate(seeds(HASHES, 1) | U64(1) if len(mins) else ()):
+            h = self.shingles * factor
+            h ^= h >> U64(32)
+            mins[:, n] = np.minimum.reduceat(h, self.first)
+        return band_keys(mins, BAND_ROWS)
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """The paragraphs of every document: ``doc_id``, ``line``, ``text``, ``size`` and ``key`` of its set."""
+    """The paragraphs of every document: ``doc_id``, ``line``, ``text``, ``size`` (shingles) and ``key``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, lines, texts, sizes, keys = [], [], [], [], []
-            for n, text in enumerate(batch["text"].to_pylist()):
-                for at, line in enumerate(text.split("\n")):
-                    if line.count(" ") + line.count("\t") >= MIN_WORDS - 1 and len(line.split()) >= MIN_WORDS:
-                        shingles = shingle_set(np.frombuffer(line.encode(), np.uint8))
-                        owners.append(n), lines.append(at), texts.append(line)
-                        sizes.append(len(shingles)), keys.append(set_key(shingles))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(owners, pa.int64())), pa.array(lines, pa.int32()), pa.array(texts, pa.string()),
-                 pa.array(sizes, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "line", "text", "size", "key"])
+            for start, texts in slices(batch["text"].to_pylist()):
+                lines = Lines(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(start + lines.text)), pa.array(lines.line, pa.int32()),
+                     pa.array(lines.bytes, pa.binary()).cast(pa.string()), pa.array(lines.sizes, pa.int64()),
+                     pa.array(lines.keys(), pa.binary())], ["doc_id", "line", "text", "size", "key"])
     return docs.mapInArrow(rows, "doc_id long, line int, text string, size long, key binary")
 
 
 def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band keys of the distinct sets of each batch."""
+    """Band keys of the distinct paragraphs of each batch."""
     for batch in batches:
-        texts = dict(zip(batch["key"].to_pylist(), utf8_rows(batch["text"])))
-        bands = [band_keys(minima(shingle_set(t), HASHES), BAND_ROWS).view(np.int64) for t in texts.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["key", "bands"])
+        distinct = dict(zip(batch["key"].to_pylist(), batch["text"].to_pylist()))
+        keys = pa.array(distinct, pa.binary())
+        for start, texts in slices(list(distinct.values())):
+            bands = Lines(texts).bands()
+            ends = pa.array(np.arange(len(texts) + 1) * bands.shape[1], pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([keys.slice(start, len(texts)), lists], ["key", "bands"])
 
 
 def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,13 +129,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     grouped = found.select("doc_id", "line", "key").join(roots, found.key == roots.node, "left").select(
         "doc_id", "line", F.coalesce("root", "key").alias("group"))
     grouped = stored(grouped, "grouped")
-    first = grouped.groupBy("group").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1")
-    first = stored(first.select("group", "source"), "first")
-    again = grouped.join(first, "group")
-    # inside the source document itself the first line stays
-    own = again.where("doc_id = source").groupBy("group").agg(F.min("line").alias("first_line"))
-    return (again.join(stored(own, "own"), "group").where("doc_id != source or line != first_line")
-            .select("doc_id", "line", "source"))
+    first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    again = grouped.join(stored(first.where("n > 1").drop("n"), "first"), "group")
+    return again.where("struct(doc_id, line) != first").select("doc_id", "line", F.col("first.doc_id").alias("source"))
 
 
 def without_repeated_paragraphs(docs: DataFrame) -> DataFrame:

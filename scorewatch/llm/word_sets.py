@@ -94,9 +94,11 @@ def minima(shingles: np.ndarray, count: int, salt: int = 1) -> np.ndarray:
 
 
 def band_keys(mins: np.ndarray, rows: int) -> np.ndarray:
-    """One hash per band of ``rows`` consecutive minima; bands never share a key."""
-    bands = mins.reshape(-1, rows)
-    out = seeds(len(bands), 7)
+    """One hash per band of ``rows`` consecutive minima, of one set or of a row for each set.
+
+    Bands never share a key."""
+    bands = mins.reshape(*mins.shape[:-1], mins.shape[-1] // rows, rows)
+    out = seeds(bands.shape[-2], 7)
     for j in range(rows):
-        out = mix(out * U64(0x100000001B3) + bands[:, j])
+        out = mix(out * U64(0x100000001B3) + bands[..., j])
     return out
