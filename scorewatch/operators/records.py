@@ -2,7 +2,8 @@
 
 Rules come from the declared feature specs: a field fails ``missing`` when absent or
 null, ``type`` when it is not a number or a numeric string (or not whole for an
-integer field) and ``range`` when a well-typed value lies outside its bounds. A body
+integer field) and ``range`` when a well-typed value lies outside its bounds or does not
+fit an integer column. A body
 that is not a JSON object fails ``invalid_json`` and no field rule is applied.
 Parsing is Spark's JSON reader (keys case-sensitive, unknown keys ignored).
 """
@@ -20,6 +21,22 @@ def body_schema(fields: list[str]) -> str:
     return ", ".join([f"`{f}` string" for f in fields] + ["_corrupt string"])
 
 
+#: Standard JSON only: no single quotes, no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Spark's reader stops after the first value, so text behind it shows only when the body
+    stands inside an array and inside an object: no trailing text fits both."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
+    nested = F.from_json(F.concat(F.lit('{"o":'), body, F.lit("}")), "o string, _corrupt string",
+                         STRICT | {"columnNameOfCorruptRecord": "_corrupt"})
+    opens = body.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(opens & (F.size(listed) == 1) & nested["_corrupt"].isNull() & nested["o"].isNotNull(), F.lit(False))
+
+
 def _bound_checks(v: Column, spec) -> tuple[Column, Column]:
     lower, upper = spec["lower"], spec["upper"]
     below = F.lit(False) if lower is None else ((v < lower) if spec["lower_closed"] else (v <= lower))
@@ -37,10 +54,10 @@ def validate_bodies(df: DataFrame, specs: list, body: str = "body", extra_fields
     ``specs`` are the feature spec rows (a handful, collected by the caller)."""
     names = [s["feature"] for s in specs]
     parsed = F.from_json(F.col(body), body_schema([*names, *extra_fields]),
-                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+                         STRICT | {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     out = df.withColumn("_j", parsed)
     invalid = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
-               | ~F.trim(F.col(body)).startswith("{"))
+               | ~is_json_object(F.col(body)))
     out = out.withColumn("_invalid", F.coalesce(invalid, F.lit(True)))
     codes = []
     typed = []
@@ -51,13 +68,14 @@ def validate_bodies(df: DataFrame, specs: list, body: str = "body", extra_fields
         whole = num == F.floor(num)
         type_ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
         if s["dtype"] == "int":
-            type_ok = type_ok & whole & (F.abs(num) < F.lit(2.0 ** 31))
+            type_ok = type_ok & whole
         below, above = _bound_checks(num, s)
+        fits = F.abs(num) < F.lit(2.0 ** 31) if s["dtype"] == "int" else F.lit(True)
         missing = raw.isNull()
         codes += [F.when(~F.col("_invalid") & missing, F.lit(f"{f}:missing")),
                   F.when(~F.col("_invalid") & ~missing & ~type_ok, F.lit(f"{f}:type")),
-                  F.when(~F.col("_invalid") & type_ok & (below | above), F.lit(f"{f}:range"))]
-        value = F.when(~F.col("_invalid") & type_ok, num.cast("int") if s["dtype"] == "int" else num)
+                  F.when(~F.col("_invalid") & type_ok & (below | above | ~fits), F.lit(f"{f}:range"))]
+        value = F.when(~F.col("_invalid") & type_ok & fits, num.cast("int") if s["dtype"] == "int" else num)
         typed.append(value.alias(f))
     codes.append(F.when(F.col("_invalid"), F.lit("invalid_json")))
     errors = F.array_sort(F.filter(F.array(*codes), lambda c: c.isNotNull()))

@@ -6,17 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewatch.session import checkpoint, ensure_checkpoint_dir
-from scorewatch.sources.tables import is_directory, path_exists, read_table, table_path
+from scorewatch.sources.tables import TABLE_SCHEMAS, is_directory, path_exists, table_path
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read the table ``name`` as a stream of Parquet files, with the table's own schema.
+    """Read the table ``name`` as a stream of Parquet files, with its declared schema.
 
     A table stored as a folder of part files streams that folder (new files become new
     micro-batches); a table stored as a single file streams just that file."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(root, name)
@@ -34,20 +32,6 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` found in ``updates`` and keep all others.
-
-    The merged table is checkpointed before it overwrites ``path``, so the write never
-    reads the files it replaces."""
-    ensure_checkpoint_dir(spark)
-    if path_exists(spark, path):
-        old = spark.read.parquet(path)
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    checkpoint(merged).write.mode("overwrite").parquet(path)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under ``batch_id=<n>``; a retry overwrites its own folder."""
     target = os.path.join(path, f"batch_id={batch_id}")

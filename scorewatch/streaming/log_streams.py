@@ -1,16 +1,17 @@
 """Streams over the prediction log: clean ingest and incrementally kept aggregates.
 
-Re-delivered lines repeat a ``pred_id`` with a later ``logged_at``. The aggregating
-streams drop them with ``dropDuplicatesWithinWatermark`` on a watermark over the
-arrival time ``logged_at``: lines arrive in that order, so a late *scoring* time never
-drops a line, and the dedup state holds only ``dedup_horizon`` of arrivals. Groups
-are keyed by scoring time (hour, day or week) and are updated whenever late lines
-arrive; updated groups are merged into the result table by key.
+Re-delivered lines repeat a ``pred_id`` with a later ``logged_at``. Each micro-batch is merged
+by ``pred_id`` into a clean log table partitioned by scoring date, which keeps the line logged
+first. A line therefore counts once and in its own period, however late it or its copies
+arrive. The aggregates of the periods (days or weeks) that a batch touches are computed anew
+from the clean log and replace only those periods' partitions.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,29 @@ from scorewatch.plans.quality import decile_edges
 from scorewatch.session import checkpoint, ensure_checkpoint_dir, work_dir
 from scorewatch.sources.log import clean_log_table, first_per_key, reference_rows
 from scorewatch.spec import FEATURES
-from scorewatch.streaming.common import path_exists, run_available, table_stream, upsert
+from scorewatch.streaming.common import path_exists, run_available, table_stream
 
-DEDUP_HORIZON = "45 days"
+def replace_partitions(rows: DataFrame, table: str, partition: str, order: str) -> None:
+    """Write ``rows`` over the partitions that they belong to; other partitions stay.
 
+    Contiguous ranges go to each task, so a task writes few folders."""
+    (rows.repartitionByRange(partition, order).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table))
 
-def deduplicated_stream(spark: SparkSession, root: str, dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
-    s = table_stream(spark, root, "predictions")
-    return s.withWatermark("logged_at", dedup_horizon).dropDuplicatesWithinWatermark(["pred_id"])
+
+def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> list:
+    """Merge raw log lines into the clean log at ``table``; return the scoring dates they touch.
+
+    Copies of a line share their scoring time, so only the partitions of these dates are read."""
+    clean = clean_log_table(batch)
+    dates = [r[0] for r in clean.select("scored_date").distinct().collect()]
+    if not dates:
+        return dates
+    if path_exists(spark, table):
+        old = spark.read.parquet(table).where(F.col("scored_date").isin(dates))
+        clean = first_per_key(old.unionByName(clean.select(*old.columns)), "pred_id", [F.col("logged_at").asc()])
+    replace_partitions(checkpoint(clean), table, "scored_date", "pred_id")
+    return dates
 
 
 def prediction_log_ingest(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
@@ -44,16 +60,7 @@ def prediction_log_ingest(spark: SparkSession, root: str, table_dir: str | None
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_log_table(batch)
-        if path_exists(spark, table):
-            dates = clean.select("scored_date").distinct()
-            old = spark.read.parquet(table).join(F.broadcast(dates), "scored_date", "left_semi")
-            both = old.unionByName(clean.select(*old.columns))
-            clean = first_per_key(both, "pred_id", [F.col("logged_at").asc()])
-        clean = checkpoint(clean)
-        # Contiguous date ranges per task: each task writes few date folders, not all.
-        (clean.repartitionByRange("scored_date", "pred_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("scored_date").parquet(table))
+        merge_lines(spark, batch, table)
 
     run_available(table_stream(spark, root, "predictions").writeStream.foreachBatch(handle),
                   os.path.join(table_dir, "_checkpoint"))
@@ -62,38 +69,46 @@ def prediction_log_ingest(spark: SparkSession, root: str, table_dir: str | None
         "model_version", *FEATURES, "prob")
 
 
-def _run_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], out_dir: str) -> str:
-    table = os.path.join(out_dir, "table")
+def keep_aggregates(spark: SparkSession, root: str, out_dir: str, unit: str,
+                    aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``aggregate`` of the clean log up to date for every ``unit`` ("day" or "week") of scoring.
+
+    ``aggregate`` gets clean log rows of whole units and groups by ``period``, among others."""
+    log, table = os.path.join(out_dir, "log"), os.path.join(out_dir, "table")
+    ensure_checkpoint_dir(spark)
+    period = F.date_trunc(unit, F.col("scored_date")).cast("date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, batch, table, keys)
+        dates = merge_lines(spark, batch, log)
+        if dates:
+            starts = {d - timedelta(days=d.weekday() if unit == "week" else 0) for d in dates}
+            rows = spark.read.parquet(log).withColumn("period", period).where(F.col("period").isin(starts))
+            replace_partitions(aggregate(rows), table, "period", "n_rows")
+
+    run_available(table_stream(spark, root, "predictions").writeStream.foreachBatch(handle),
+                  os.path.join(out_dir, "_checkpoint"))
+    return spark.read.parquet(table)
 
-    run_available(agg.writeStream.outputMode("update").foreachBatch(handle), os.path.join(out_dir, "_checkpoint"))
-    return table
 
+def hourly_feature_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per hour of scoring and feature: rows, missing values, mean and deviation."""
+    def stats(log: DataFrame) -> DataFrame:
+        longs = log.select("period", utc_hour("scored_at").alias("hour_start"),
+                           *[F.col(f).cast("double").alias(f) for f in FEATURES]).unpivot(
+            ["period", "hour_start"], list(FEATURES), "feature", "x")
+        return longs.groupBy("period", "hour_start", "feature").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if(is_missing("x")).alias("n_missing"),
+            F.avg(finite_or_null("x")).alias("mean"), F.stddev_samp(finite_or_null("x")).alias("std"))
 
-def hourly_feature_stats(spark: SparkSession, root: str, out_dir: str | None = None,
-                         dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
-    out_dir = out_dir or work_dir(spark, "hourly_feature_stats")
-    s = deduplicated_stream(spark, root, dedup_horizon)
-    longs = s.select(utc_hour("scored_at").alias("hour_start"),
-                     *[F.col(f).cast("double").alias(f) for f in FEATURES]).unpivot(
-        ["hour_start"], list(FEATURES), "feature", "x")
-    agg = longs.groupBy("hour_start", "feature").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(is_missing("x")).alias("n_missing"),
-        F.avg(finite_or_null("x")).alias("mean"), F.stddev_samp(finite_or_null("x")).alias("std"))
-    table = _run_aggregate(spark, agg, ["hour_start", "feature"], out_dir)
-    return spark.read.parquet(table).select("hour_start", "feature", "n_rows", "n_missing", "mean", "std")
+    kept = keep_aggregates(spark, root, out_dir or work_dir(spark, "hourly_feature_stats"), "day", stats)
+    return kept.select("hour_start", "feature", "n_rows", "n_missing", "mean", "std")
 
 
-def stream_daily_bin_counts(spark: SparkSession, root: str, out_dir: str | None = None,
-                            dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
+def stream_daily_bin_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-day counts in reference decile bins, with the edges frozen before the stream."""
-    out_dir = out_dir or work_dir(spark, "stream_daily_bin_counts")
     numeric = [f for f in FEATURES if f != "education"]
     edges = {r["feature"]: [float(e) for e in r["decile_edges"]]
              for r in decile_edges(long_values(reference_rows(spark, root, numeric), numeric), ["feature"]).collect()}
-    s = deduplicated_stream(spark, root, dedup_horizon)
     bins = []
     for f in FEATURES:
         x = F.col(f).cast("double")
@@ -103,22 +118,27 @@ def stream_daily_bin_counts(spark: SparkSession, root: str, out_dir: str | None
             # A feature without reference values has no edges: its values fall in bin 0.
             b = sum(((x >= F.lit(e)).cast("int") for e in edges.get(f, [])), F.lit(0))
         bins.append(F.when(is_missing(f), F.lit(-1)).otherwise(b).cast("int").alias(f))
-    longs = s.select(utc_day("scored_at").alias("day"), *bins).unpivot(["day"], list(FEATURES), "feature", "bin")
-    agg = longs.groupBy("day", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
-    table = _run_aggregate(spark, agg, ["day", "feature", "bin"], out_dir)
-    return spark.read.parquet(table).select("day", "feature", "bin", "n")
+
+    def counts(log: DataFrame) -> DataFrame:
+        longs = log.select("period", utc_day("scored_at").alias("day"), *bins).unpivot(
+            ["period", "day"], list(FEATURES), "feature", "bin")
+        return longs.groupBy("period", "day", "feature", "bin").agg(F.count(F.lit(1)).alias("n_rows"))
+
+    kept = keep_aggregates(spark, root, out_dir or work_dir(spark, "stream_daily_bin_counts"), "day", counts)
+    return kept.select("day", "feature", "bin", F.col("n_rows").alias("n"))
 
 
-def stream_weekly_score_counts(spark: SparkSession, root: str, out_dir: str | None = None,
-                               dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
+def stream_weekly_score_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per week and score value: rows and calibrated mass, with the calibration frozen."""
-    out_dir = out_dir or work_dir(spark, "stream_weekly_score_counts")
     model = fit_isotonic(reference_rows(spark, root, ["prob", "label"]))
-    s = deduplicated_stream(spark, root, dedup_horizon).filter(~is_null_or_nan("prob"))
-    s = apply_isotonic(s.select(utc_week_start("scored_at").alias("week_start"), "prob"), model, out="q")
-    agg = s.groupBy("week_start", "prob").agg(F.count(F.lit(1)).alias("n"), F.sum("q").alias("sum_q"))
-    table = _run_aggregate(spark, agg, ["week_start", "prob"], out_dir)
-    return spark.read.parquet(table).select("week_start", "prob", "n", "sum_q")
+
+    def counts(log: DataFrame) -> DataFrame:
+        scored = log.filter(~is_null_or_nan("prob")).select("period", utc_week_start("scored_at").alias("week_start"), "prob")
+        return apply_isotonic(scored, model, out="q").groupBy("period", "week_start", "prob").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum("q").alias("sum_q"))
+
+    kept = keep_aggregates(spark, root, out_dir or work_dir(spark, "stream_weekly_score_counts"), "week", counts)
+    return kept.select("week_start", "prob", F.col("n_rows").alias("n"), "sum_q")
 
 
 def weekly_auc_from_counts(counts: DataFrame) -> DataFrame:

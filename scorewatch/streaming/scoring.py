@@ -40,13 +40,13 @@ def application_scoring_stream(spark: SparkSession, root: str, out_dir: str | No
     Each micro-batch keeps the first copy of each request, quarantines rejected
     requests with their failed rules, and writes accepted ones both to the scored
     table and, without the band, to the prediction log. Batch folders are keyed by
-    batch id, so a retried batch overwrites itself; the returned table keeps the
-    earliest copy of each request across batches."""
+    batch id, so a retried batch overwrites itself. A request sent again in a later batch
+    is not logged again, and the returned table keeps its earliest copy."""
     out_dir = out_dir or work_dir(spark, "application_scoring")
     specs = feature_specs(spark, root)
     model = serving_model(spark, root)
     base = read_table(spark, root, "predictions").agg(F.max("pred_id")).first()[0] or 0
-    scored_path = os.path.join(out_dir, "scored")
+    scored_path, log_path = os.path.join(out_dir, "scored"), os.path.join(out_dir, "log")
     stream = table_stream(spark, root, "applications")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -57,8 +57,11 @@ def application_scoring_stream(spark: SparkSession, root: str, out_dir: str | No
         scored = score_accepted(v.filter(F.col("accepted")), model).select(*SCORED_COLUMNS)
         # The band is taken from the unrounded score; the published score has 4 decimals.
         write_batch(scored.withColumn("prob", round_half_up("prob", 4)), scored_path, batch_id)
-        write_batch(log_lines(scored, scored_at, base).drop("request_id"), os.path.join(out_dir, "log"),
-                    batch_id, ["scored_date"])
+        lines = log_lines(scored, scored_at, base).drop("request_id")
+        if path_exists(spark, log_path):  # a request sent again later is logged already
+            logged = spark.read.parquet(log_path).where(F.col("batch_id") != batch_id)
+            lines = lines.join(logged.select("pred_id"), "pred_id", "left_anti").select(*lines.columns)
+        write_batch(lines, log_path, batch_id, ["scored_date"])
         v.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), os.path.join(out_dir, "_checkpoint"))
