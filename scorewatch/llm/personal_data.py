@@ -4,7 +4,8 @@ Four kinds are reported whenever their pattern and check hold: e-mail addresses,
 addresses, payment card numbers (Luhn) and international phone numbers. Others need a
 score: a confirmed checksum or a telling form gives a base value, and words near the span
 raise it. These are bank accounts (IBAN, mod-97), social security numbers and secrets
-such as tokens and passwords. Offsets count code points, ends are exclusive.
+such as tokens and passwords. Card numbers that stand next to other digits are told apart
+from them as a kind of their own. Offsets count code points, ends are exclusive.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+#: A card number that other digits stand next to, as one run or in groups of four.
+WHOLE_CARD = re.compile(r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -66,15 +69,22 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def spans(text: str) -> list[tuple[str, int, int]]:
-    """All personal data of a text: the four plain kinds in order, then the scored ones."""
+    """All personal data of a text: the four plain kinds in order, then the others."""
     found = [("email", *s) for s in emails(text)]
     found += [("ip", *m.span()) for m in IP.finditer(text)
               if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
+    joined = []
     for m in CARD.finditer(text):
-        if m.end() - m.start() >= 16 and 16 <= len(d := NOT_DIGIT.sub("", m[0])) <= 19 and luhn(d):
+        if m.end() - m.start() < 16:
+            continue
+        if 16 <= len(d := NOT_DIGIT.sub("", m[0])) <= 19 and luhn(d):
             found.append(("card", *m.span()))
+        else:
+            joined += [("joined_card", n.start(), n.end()) for n in WHOLE_CARD.finditer(text, *m.span())
+                       if luhn(NOT_DIGIT.sub("", n[0]))]
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(NOT_DIGIT.sub("", m[0])) <= 15]
+    found += joined
     for kind, pattern, words, score in SCORED:
         for m in pattern.finditer(text):
             near = text[max(0, m.start() - CONTEXT_CHARS):m.end() + CONTEXT_CHARS]
