@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewatch.session import work_dir
 
+T = TypeVar("T")
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +43,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_resident: dict = {}
+
+
+def resident(key: object, make: Callable[[], T]) -> T:
+    """A large object that a Python worker keeps from one task to the next.
+
+    Workers serve many jobs, so each holds one such object at a time: asking for another key
+    lets the former one go first."""
+    if key not in _resident:
+        _resident.clear()
+        _resident[key] = make()
+    return _resident[key]
+
+
 def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each row, as views of the column's buffer."""
     if column.null_count:

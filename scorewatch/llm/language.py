@@ -9,19 +9,18 @@ Words are parsed one by one with their bounding spaces, so repeated words are pa
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from scorewatch.llm.corpus import resident
+
 UNKNOWN = "und"
 #: The labelled sample: about this many documents per language, this many characters of each,
 #: and this many characters in all.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 1_000
 LANGUAGE_CHARS = 40_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 
 
 def automaton(text: str) -> list[dict[str, int]]:
@@ -92,9 +91,8 @@ class PhraseCounts(dict):
         return costs[0][1], 1 - costs[0][0] / costs[1][0] if len(costs) > 1 else 1.0
 
 
-@lru_cache(maxsize=2)
 def phrase_counts(samples: tuple[tuple[str, str], ...]) -> PhraseCounts:
-    return PhraseCounts(samples)
+    return resident(samples, lambda: PhraseCounts(samples))
 
 
 def held_out(doc_id: Column) -> Column:

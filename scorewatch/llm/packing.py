@@ -17,13 +17,12 @@ import zlib
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewatch.llm.corpus import documents, texts_of
+from scorewatch.llm.corpus import documents, resident, texts_of
 from scorewatch.llm.token_counts import Words, tokenizer_path
 
 SEQUENCE = 2048
@@ -43,10 +42,9 @@ def little_endian(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
 def word_ids(path: str) -> Words:
     """The token ids of each word, as little-endian unsigned 32-bit integers."""
-    return Words(path, little_endian)
+    return resident(("ids", path), lambda: Words(path, little_endian))
 
 
 def tokenize(text: str, words: Words) -> tuple[bytes, list[int]]:

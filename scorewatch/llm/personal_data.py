@@ -25,7 +25,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 #: A card number that other digits stand next to, as one run or in groups of four.
-WHOLE_CARD = re.compile(r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])")
+WHOLE_CARD = re.compile(r"(?<![0-9])(?=((?:[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])))")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -80,8 +80,8 @@ def spans(text: str) -> list[tuple[str, int, int]]:
         if 16 <= len(d := NOT_DIGIT.sub("", m[0])) <= 19 and luhn(d):
             found.append(("card", *m.span()))
         else:
-            joined += [("joined_card", n.start(), n.end()) for n in WHOLE_CARD.finditer(text, *m.span())
-                       if luhn(NOT_DIGIT.sub("", n[0]))]
+            joined += [("joined_card", *n.span(1)) for n in WHOLE_CARD.finditer(text, *m.span())
+                       if luhn(NOT_DIGIT.sub("", n[1]))]
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(NOT_DIGIT.sub("", m[0])) <= 15]
     found += joined

@@ -14,14 +14,13 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from scorewatch.llm.corpus import documents, texts_of
+from scorewatch.llm.corpus import documents, resident, texts_of
 from scorewatch.llm.token_counts import MARKS, tokenizer_path
 
 PIECES = "piece_bpe_32k.model"
@@ -35,7 +34,7 @@ class Lattice(dict):
 
     Words over 64 characters are not kept; past ``most`` words the table starts afresh."""
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, most: int = 500_000):
         super().__init__()
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
@@ -96,9 +95,8 @@ class Lattice(dict):
         return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=1)
 def lattice(path: str) -> Lattice:
-    return Lattice(path)
+    return resident(("pieces", path), lambda: Lattice(path))
 
 
 def encode_pieces(docs: DataFrame, path: str | None = None) -> DataFrame:

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from scorewatch.llm.corpus import documents, texts_of
+from scorewatch.llm.corpus import documents, resident, texts_of
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -43,7 +43,7 @@ class Words(dict):
     ``value`` turns a word's encoding into what is kept. Words over 64 characters are not
     kept, and past ``most`` words the table starts afresh, so memory is bounded."""
 
-    def __init__(self, path: str, value, most: int = 700_000):
+    def __init__(self, path: str, value, most: int = 500_000):
         super().__init__({"": value([])})
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -107,9 +107,8 @@ def count_tokens_of(text: str, arcs: Words) -> int:
     return arcs[head] + tokens + arcs[tail or ""]
 
 
-@lru_cache(maxsize=1)
 def count_arcs(path: str) -> Words:
-    return Words(path, len)
+    return resident(("counts", path), lambda: Words(path, len))
 
 
 def tokenizer_path(name: str = TOKENIZER, folder: str | None = None) -> str:

@@ -52,8 +52,8 @@ def test_personal_data_follows_its_patterns(spark, docs):
     found = personal_data.spans(text)
     assert [text[a:b] for k, a, b in found if k == "email"] == ["a.b@c.d"]
     assert [text[a:b] for k, a, b in found if k == "ip"] == ["1.2.3.4", "5.6.7.8"]
-    assert [k for k, _, _ in found if k not in personal_data.KINDS] == ["joined_card", "iban", "secret"]
-    assert "<CARD>, 17 <JOINED_CARD> 18; 4111111111111112" in personal_data.redact(text)
+    assert [k for k, _, _ in found if k not in personal_data.KINDS] == ["joined_card", "joined_card", "iban", "secret"]
+    assert "555-0100 <JOINED_CARD>, 17 <JOINED_CARD> 18; 4111111111111112" in personal_data.redact(text)
     assert len(result(personal_data.find_personal_data(docs))) == len(ODD)
 
 
