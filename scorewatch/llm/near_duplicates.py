@@ -26,7 +26,8 @@ HASHES = 128
 BAND_ROWS = 4
 #: Five standard deviations of the estimate below the threshold.
 LOWEST_ESTIMATE = 0.52
-#: Larger buckets are passed on whole instead of comparing each pair's packed bits.
+#: The texts of larger buckets are all linked to the first one instead of comparing each pair's
+#: packed bits, so that no task holds such a bucket.
 COMPARED_BUCKET = 4096
 
 
@@ -50,8 +51,6 @@ def likely_links(packed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     pairs whose estimate and sizes allow a link."""
     n = len(packed)
     group = np.arange(n)
-    if n > COMPARED_BUCKET:
-        return np.zeros(n, np.int64)
     for i in range(1, n):
         fit = 100 * np.minimum(sizes[:i], sizes[i]) >= MIN_PERCENT * np.maximum(sizes[:i], sizes[i])
         near = group[:i][fit & (estimates(packed[i], packed[:i]) >= LOWEST_ESTIMATE)]
@@ -119,8 +118,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     single = sets.join(owned.where(first).select("doc_id"), "doc_id")
     banded = single.select(F.explode("bands").alias("band"), "doc_id", "n_shingles",
                            *[F.col("packed")[i].alias(f"p{i}") for i in range(4)])
-    likely = banded.repartition("band").sortWithinPartitions("band").mapInArrow(bucket_links, "a long, b long")
-    clusters = connected_components(likely)
+    crowded = stored(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("b"))
+                     .where(F.col("n") > COMPARED_BUCKET).drop("n"), "crowded")
+    likely = (banded.join(crowded, "band", "left_anti").repartition("band").sortWithinPartitions("band")
+              .mapInArrow(bucket_links, "a long, b long"))
+    whole = banded.join(crowded, "band").select(F.col("doc_id").alias("a"), "b")
+    clusters = connected_components(likely.union(whole))
 
     sizes = owned.where(first).select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
     members = (clusters.select(F.col("node").alias("id"), F.col("root").alias("cluster"))

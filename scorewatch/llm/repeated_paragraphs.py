@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewatch.llm.components import connected_components
-from scorewatch.llm.corpus import documents, group_starts, key_groups, stored, texts_of
+from scorewatch.llm.corpus import documents, group_starts, stored, texts_of
 from scorewatch.llm.exact_sets import exact_components
 from scorewatch.llm.word_sets import (LOWER, SHINGLE_WORDS, U64, band_keys, mix, seeds, windows, word_hashes,
                                       word_spans)
@@ -107,13 +107,16 @@ def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each key of a sorted bucket to the bucket's first key."""
-    for table in key_groups(batches, ["band"]):
-        starts = group_starts(table, ["band"])
-        keys = table["key"].combine_chunks()
-        first = keys.take(pa.array(np.repeat(starts, np.diff(np.append(starts, len(keys))))))
-        far = pa.compute.not_equal(keys, first)
-        yield pa.RecordBatch.from_arrays([keys.filter(far), first.filter(far)], ["a", "b"])
+    """Link each key of a sorted bucket to the bucket's first key, one batch at a time."""
+    last, first = None, pa.array([None], pa.binary())
+    for batch in filter(len, batches):
+        bands, starts = batch["band"].to_numpy(), group_starts(batch, ["band"])
+        place = np.repeat(starts, np.diff(np.append(starts, len(batch)))) + 1
+        place[bands == last] = 0  # the bucket began in an earlier batch
+        firsts = pa.concat_arrays([first, batch["key"]]).take(pa.array(place))
+        last, first = bands[-1], firsts[-1:]
+        far = pa.compute.not_equal(batch["key"], firsts)
+        yield pa.RecordBatch.from_arrays([batch["key"].filter(far), firsts.filter(far)], ["a", "b"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

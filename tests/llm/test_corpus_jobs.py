@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scorewatch.llm import (components, edit_fingerprints, language, near_duplicates, packing, personal_data, piece_lattice,
+from scorewatch.llm import (components, edit_fingerprints, exact_sets, language, near_duplicates, packing, personal_data, piece_lattice,
                             quality_bands, repeated_bytes, repeated_paragraphs, token_counts)
 
 WORDS = [a + b + c for a in ("ba", "ke", "li", "mo", "nu") for b in ("ra", "se", "ti") for c in ("n", "s", "x", "lo")]
@@ -127,6 +127,30 @@ def test_near_duplicates_equal_all_pairs(docs):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[doc]), group[doc], group[doc] == doc)
 
 
+@pytest.mark.parametrize("last_block", [150, 100_000])
+def test_large_clusters_and_buckets_are_cut_without_losing_a_link(spark, monkeypatch, last_block):
+    monkeypatch.setattr(exact_sets, "FIRST_BLOCK", 100)
+    monkeypatch.setattr(exact_sets, "LAST_BLOCK", last_block)
+    monkeypatch.setattr(exact_sets, "PIVOTS", 2)
+    monkeypatch.setattr(near_duplicates, "COMPARED_BUCKET", 3)
+    # Chains of texts in which each has a few words of its own, so that only neighbours are linked.
+    made = [[f"{chain}{i}" for i in range(at, at + 40)] for chain, n in (("a", 30), ("b", 12), ("c", 1)) for at in range(0, 3 * n, 3)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in made]
+    root = list(range(len(made)))
+    for i, j in itertools.combinations(range(len(made)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    assert len(set(root)) == 3
+
+    one_cluster = [(0, i, len(s), " ".join(w)) for i, (s, w) in enumerate(zip(sets, made))]
+    members = spark.createDataFrame(one_cluster, "cluster long, id long, size long, text string")
+    found = {r.node: r.root for r in exact_sets.exact_components(members, 75).collect()}
+    assert [found.get(i, i) for i in range(len(made))] == root
+
+    groups = result(near_duplicates.near_duplicate_groups(members.withColumnRenamed("id", "doc_id")))
+    assert [groups[i].component_id for i in range(len(made))] == root
+
+
 def test_repeated_paragraphs_go_and_first_ones_stay(spark, docs):
     got = result(repeated_paragraphs.without_repeated_paragraphs(docs))
     assert got[21].text == LONG and got[24].text == "" and got[24].sources == [21]
