@@ -9,13 +9,12 @@ group into order-preserving buckets first:
 2. each row's bucket is the number of split points at or below its key (a binary
    search), so rows with equal keys share a bucket and buckets follow the order;
 3. per-bucket totals are accumulated over the buckets of each group (a table of
-   groups x buckets rows) and broadcast back as offsets;
+   groups x buckets rows) and joined back as offsets;
 4. the window then runs per (group, bucket), in parallel.
 
 The result is exact; only the bucket sizes are approximate. Group keys must be
-non-null and the order keys unique within a group. The split and offset tables
-are broadcast: their size is the number of groups times ``n_buckets``, and callers
-pass groups from a small fixed set (sides, features, months, partners).
+non-null and the order keys unique within a group. The split and offset tables hold
+groups times ``n_buckets`` values; Spark broadcasts them only while they are small.
 """
 
 from __future__ import annotations
@@ -24,12 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-DEFAULT_BUCKETS = 64
 # Inputs at or below this many rows run one plain window per group; above it, each
 # group is split into buckets of about ROWS_PER_BUCKET rows.
 AUTO_MIN_ROWS = 2_000_000
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
 
 
 def bucket_of(splits: Column, key: Column, max_splits: int) -> Column:
@@ -64,7 +61,7 @@ def buckets_for_rows(rows: int) -> int:
     """Bucket count for a running sum over ``rows`` rows (1: a plain window per group)."""
     if rows <= AUTO_MIN_ROWS:
         return 1
-    return min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+    return -(-rows // ROWS_PER_BUCKET)
 
 
 def auto_buckets(df: DataFrame) -> tuple[DataFrame, int]:
@@ -102,10 +99,10 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], su
     key = _numeric_key(df, order_cols[0])
     fracs = [i / n_buckets for i in range(1, n_buckets)]
     keyed = df.withColumn("_key", key)
-    split_agg = F.array_sort(F.array_distinct(F.percentile_approx("_key", fracs, 10000))).alias("_splits")
+    split_agg = F.array_sort(F.array_distinct(F.percentile_approx("_key", fracs, max(10_000, 10 * n_buckets)))).alias("_splits")
     if group_cols:
         splits = keyed.groupBy(*group_cols).agg(split_agg)
-        tagged = keyed.join(F.broadcast(splits), group_cols, "inner")
+        tagged = keyed.join(splits, group_cols, "inner")
     else:
         splits = keyed.agg(split_agg)
         tagged = keyed.crossJoin(F.broadcast(splits))
@@ -127,7 +124,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], su
     keep = [*bucket_keys, *["_off_" + c for c in sum_cols]] + (["_next_first"] if next_cols else [])
     offsets = offsets.select(*keep)
 
-    joined = tagged.join(F.broadcast(offsets), bucket_keys, "inner")
+    joined = tagged.join(offsets, bucket_keys, "inner")
     w = Window.partitionBy(*bucket_keys).orderBy(*order)
     wc = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined
@@ -143,8 +140,10 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], su
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], *,
-              n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``position``: the 0-based index of each row in its group's order."""
+              n_buckets: int | None = None) -> DataFrame:
+    """Add ``position``: the 0-based index of each row in its group's order.
+
+    ``n_buckets`` is as for :func:`running_sums`: by default the row count decides."""
     out = running_sums(df.withColumn("_one", F.lit(1).cast("long")), group_cols, order_cols, ["_one"],
                        n_buckets=n_buckets)
     return out.withColumn("position", F.col("cum__one") - 1).drop("_one", "cum__one")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scorewatch.functions.stats import chi2_sf_values
 from scorewatch.operators.auc import hard_auc, soft_auc
-from scorewatch.operators.ordered import running_sums
+from scorewatch.operators import joins
+from scorewatch.operators.ordered import positions, running_sums
 from scorewatch.operators.twosample import group_ks, group_statistics
 
 
@@ -177,3 +178,22 @@ def test_single_sample_path_equals_grouped_path(spark, buckets):
         assert whole[key] == grouped[key]
     for key in ("chi2_statistic", "jensen_shannon", "p_ref", "p_cur", "z", "ks_p_value", "chi2_p_value", "z_p_value"):
         assert whole[key] == pytest.approx(grouped[key], rel=1e-9, abs=1e-12), key
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 50])
+def test_positions_of_uneven_groups(spark, buckets):
+    rows = [(g, i) for g, n in (("large", 900), ("small", 3), ("one", 1)) for i in range(n)]
+    df = spark.createDataFrame([(g, i * 7 % 1000) for g, i in rows], "g string, v long").distinct()
+    got = positions(df, ["g"], ["v"], n_buckets=buckets).toPandas().sort_values(["g", "v"])
+    assert len(got) == len(rows)
+    assert (got.position == got.groupby("g").cumcount()).all()
+
+
+def test_more_heavy_keys_than_are_split_off(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HEAVY_KEYS", 2)
+    left = spark.createDataFrame([(k, i) for k in range(6) for i in range(4 + k)], "k int, i int")
+    right = spark.createDataFrame([(k, str(k)) for k in range(5)], "k int, name string")
+    assert joins.heavy_keys(left, ["k"], 3)[1] == 2
+    for how in ("inner", "left"):
+        got = joins.skew_safe_join(left, right, ["k"], how, heavy_rows=3)
+        assert sorted(got.collect(), key=str) == sorted(left.join(right, ["k"], how).collect(), key=str)
