@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from scorewatch.plans import classification, drift, model, performance, quality, records, status, univariate
+from scorewatch.plans import (classification, drift, model, performance, quality, records, replay, status,
+                              univariate, watch)
 from scorewatch.streaming import log_streams, scoring
 
 JOBS = {
@@ -91,4 +92,14 @@ JOBS = {
     "daily_band_mix": quality.daily_band_mix,
     "drift_by_partner": drift.drift_by_partner,
     "partner_quality_report": classification.partner_quality_report,
+    "drift_by_model_version": drift.drift_by_model_version,
+    "drift_check_period": drift.drift_check_period,
+    "chunk_pca_components": univariate.chunk_pca_components,
+    "calibration_choice": performance.calibration_choice,
+    "score_replay_audit": replay.score_replay_audit,
+    "model_version_backtest": replay.model_version_backtest,
+    "high_risk_shift": replay.high_risk_shift,
+    "retrain_after_drift": replay.retrain_after_drift,
+    "configured_drift_monitor": watch.configured_drift_monitor,
+    "weekly_estimated_auc_stream": log_streams.weekly_estimated_auc_stream,
 }

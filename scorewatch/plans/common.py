@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from scorewatch.functions.columns import finite_or_null
 from scorewatch.session import checkpoint
 from scorewatch.sources.tables import read_table
-from scorewatch.spec import FEATURES
 
 
 def long_values(df: DataFrame, columns: list[str], id_cols: list[str] | None = None) -> DataFrame:
@@ -35,7 +34,3 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for small results that are both published and returned, so the work runs
     once and a lost executor does not force a recomputation from the raw log."""
     return checkpoint(df)
-
-
-def model_features() -> list[str]:
-    return list(FEATURES)

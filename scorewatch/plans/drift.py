@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, MapType, StringType, StructField,
                                StructType, TimestampType)
 
-from scorewatch.functions.columns import hard_prediction, is_null_or_nan, utc_day
+from scorewatch.functions.columns import hard_prediction, is_null_or_nan, normalized_version, utc_day
 from scorewatch.functions.stats import normal_two_sided_p
 from scorewatch.operators.twosample import group_statistics, whole_statistics
 from scorewatch.plans.common import feature_kinds, long_values, materialize, names_frame
@@ -179,9 +179,7 @@ def js_drift(spark: SparkSession, root: str) -> DataFrame:
     kinds = feature_kinds(spark, root).select("feature", "kind")
     summary = both.groupBy("feature").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.count_if(F.col("_cur") == 0).alias("n"), F.count_if(F.col("_cur") == 1).alias("m"),
-        F.approx_count_distinct("value", 0.01).alias("_k_approx"))
-    # The exact distinct count only matters near the 20-value cut, so count exactly.
+        F.count_if(F.col("_cur") == 0).alias("n"), F.count_if(F.col("_cur") == 1).alias("m"))
     exact_k = both.select("feature", "value").distinct().groupBy("feature").agg(
         F.count(F.lit(1)).alias("k"))
     summary = summary.join(exact_k, "feature").join(F.broadcast(kinds), "feature")
@@ -333,6 +331,29 @@ def drift_by_partner(spark: SparkSession, root: str) -> DataFrame:
                     "score", "threshold", "drifted")
 
 
+def drift_by_model_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature against the reference, separately for the rows of each model version."""
+    columns = list(FEATURES)
+    # The plan is used three times below; a slim copy of the log saves two deduplications.
+    cur = materialize(log_rows(spark, root, ["scored_at", "model_version", *columns]).withColumn(
+        "model_version", normalized_version("model_version")))
+    tests = grouped_drift(reference_rows(spark, root, columns), cur, ["model_version"],
+                          feature_kinds(spark, root), columns)
+    # Versions x features rows: a version without values for a feature keeps its row.
+    grid = cur.groupBy("model_version").agg(
+        F.min("scored_at").alias("first_scored_at"), F.max("scored_at").alias("last_scored_at")).withColumn(
+        "feature", F.explode(F.array(*[F.lit(c) for c in columns])))
+    return grid.join(tests, ["model_version", "feature"], "left").select(
+        "model_version", "feature", "first_scored_at", "last_scored_at",
+        F.coalesce("n_cur", F.lit(0)).cast("long").alias("n_current"), "method", "score", "threshold", "drifted")
+
+
+def drift_check_period(spark: SparkSession, root: str, start: str | None = "2026-09-30 00:00:00+00:00",
+                       end: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """:func:`drift_check` of the predictions scored from ``start`` to before ``end``."""
+    return drift_check(spark, root, start, end, out_dir)
+
+
 def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     """Drift of the score (numeric rules) and of the default label (categorical)."""
     ref = reference_rows(spark, root, ["prob", "label"])

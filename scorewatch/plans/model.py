@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,6 +101,26 @@ def train_logistic(spark: SparkSession, root: str, out_dir: str | None = None) -
     return spark.createDataFrame(rows, "feature string, position int, coefficient double, intercept double")
 
 
+def new_version() -> str:
+    """A model version that no earlier training run has used."""
+    return f"lr-{datetime.now(timezone.utc):%Y%m%d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_model(spark: SparkSession, model: LinearModel, fitted, scored: DataFrame, auc: float,
+                  default_rate: float, out_dir: str, version: str) -> None:
+    """Store a trained model, its metadata and its scored training rows under ``version``."""
+    fitted.write().overwrite().save(os.path.join(out_dir, version, "model"))
+    meta = spark.createDataFrame(
+        [(version, model.features, round(auc, 4), round(default_rate, 3), model.means, model.scales,
+          model.coefficients, model.intercept)],
+        "model_version string, features array<string>, roc_auc double, default_rate double, "
+        "means array<double>, scales array<double>, coefficients array<double>, intercept double")
+    meta.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, version, "metadata"))
+    ids = [c for c in ("ref_id", "pred_id") if c in scored.columns]
+    (scored.select(*ids, *model.features, "prob", "label")
+     .write.mode("overwrite").parquet(os.path.join(out_dir, version, "reference")))
+
+
 def credit_model_training(spark: SparkSession, root: str, seed: int = 42, out_dir: str | None = None,
                           model_version: str | None = None) -> DataFrame:
     """Split 80/20 by class, fit on the 80%, evaluate on the 20%, and publish the model,
@@ -112,19 +134,9 @@ def credit_model_training(spark: SparkSession, root: str, seed: int = 42, out_di
     test = data.filter(F.col("split") == "test").withColumn("prob", model.score())
     test_auc = hard_auc(test.withColumn("_all", F.lit(1)), ["_all"]).first()["auc"]
     default_rate = data.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    version = model_version or f"lr-trained-seed{seed}"
-    published = test_auc is not None and test_auc >= AUC_GATE
-    if published:
-        out_dir = out_dir or work_dir(spark, "credit_model")
-        fitted.write().overwrite().save(os.path.join(out_dir, version, "model"))
-        meta = spark.createDataFrame(
-            [(version, model.features, round(test_auc, 4), round(default_rate, 3), model.means, model.scales,
-              model.coefficients, model.intercept)],
-            "model_version string, features array<string>, roc_auc double, default_rate double, "
-            "means array<double>, scales array<double>, coefficients array<double>, intercept double")
-        meta.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, version, "metadata"))
-        (train.withColumn("prob", model.score()).select("ref_id", *NUMERIC_FEATURES, "prob", "label")
-         .write.mode("overwrite").parquet(os.path.join(out_dir, version, "reference")))
+    if test_auc is not None and test_auc >= AUC_GATE:
+        publish_model(spark, model, fitted, train.withColumn("prob", model.score()), test_auc, default_rate,
+                      out_dir or work_dir(spark, "credit_model"), model_version or new_version())
     rows = [(f, i + 1, m, s, c, model.intercept, round(test_auc, 4) if test_auc is not None else None,
              round(default_rate, 3))
             for i, (f, m, s, c) in enumerate(zip(model.features, model.means, model.scales, model.coefficients))]
@@ -197,14 +209,16 @@ def monitor_frame(spark: SparkSession, root: str) -> DataFrame:
     return sides_frame(spark, root)
 
 
-def build_reference(spark: SparkSession, root: str, start: str = "2026-01-01", end: str = "2026-04-01",
-                    out_dir: str | None = None) -> DataFrame:
-    """A labeled reference from a window of the log: labeled rows with all features
-    present and inside the declared ranges. Replaces the previous reference table."""
+def complete_labeled_rows(spark: SparkSession, root: str, start: str | None, end: str | None) -> DataFrame:
+    """Labeled log rows scored from ``start`` to before ``end`` (null: open) with a score and
+    all features present and inside the declared ranges."""
     specs = read_table(spark, root, "feature_specs").collect()
-    cur = log_rows(spark, root, ["scored_at", *FEATURES, "prob"]).filter(
-        (F.col("scored_at") >= F.lit(start).cast("timestamp")) & (F.col("scored_at") < F.lit(end).cast("timestamp")))
-    ok = ~is_null_or_nan("prob") & ~is_missing("prob")
+    cur = log_rows(spark, root, ["scored_at", *FEATURES, "prob"])
+    if start is not None:
+        cur = cur.filter(F.col("scored_at") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        cur = cur.filter(F.col("scored_at") < F.lit(end).cast("timestamp"))
+    ok = ~is_missing("prob")
     for s in specs:
         v = F.col(s["feature"]).cast("double")
         lower_bad = (v < s["lower"]) if s["lower_closed"] else (v <= s["lower"])
@@ -212,10 +226,15 @@ def build_reference(spark: SparkSession, root: str, start: str = "2026-01-01", e
         upper_bad = F.lit(False) if upper is None or upper != upper else (
             (v > upper) if s["upper_closed"] else (v >= upper))
         ok = ok & ~is_missing(s["feature"]) & ~lower_bad & ~upper_bad
-    out = cur.filter(ok).join(label_table(spark, root), "pred_id", "inner").select(
+    return cur.filter(ok).join(label_table(spark, root), "pred_id", "inner").select(
         "pred_id", "scored_at", *FEATURES, "prob", F.col("label").cast("int"))
+
+
+def build_reference(spark: SparkSession, root: str, start: str = "2026-01-01", end: str = "2026-04-01",
+                    out_dir: str | None = None) -> DataFrame:
+    """A new labeled reference from a window of the log. Replaces the previous reference table."""
     out_dir = out_dir or work_dir(spark, "reference")
-    out.write.mode("overwrite").parquet(out_dir)
+    complete_labeled_rows(spark, root, start, end).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -16,6 +16,7 @@ from scorewatch.functions.columns import is_null_or_nan, utc_month, utc_week_sta
 from scorewatch.operators.auc import hard_auc, soft_auc
 from scorewatch.operators.calibration import apply_isotonic, ece, fit_isotonic, knots
 from scorewatch.operators.chunks import assign_chunks, limits, outside
+from scorewatch.operators.ordered import positions
 from scorewatch.plans.common import materialize
 from scorewatch.session import work_dir
 from scorewatch.sources.log import labels as label_table, log_rows, reference_rows
@@ -228,3 +229,34 @@ def calibration_report(spark: SparkSession, root: str) -> DataFrame:
     raw = ece(sides, ["side"], F.col("prob")).select("side", "n", F.col("ece").alias("ece_raw"))
     cal = ece(sides, ["side"], F.col("q")).select("side", F.col("ece").alias("ece_calibrated"))
     return raw.join(cal, "side").select("side", "n", "ece_raw", "ece_calibrated")
+
+
+def calibration_choice(spark: SparkSession, root: str, held_out_share: float = 0.2, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Calibrate only if that lowers the calibration error on the latest reference rows.
+
+    The curve that is judged never sees the held-out labels; the one then used for the
+    log's estimated AUC is fitted on the whole reference. Both outcomes are stored."""
+    ref = materialize(positions(reference_rows(spark, root, [*REF_ORDER, "prob", "label"]), [], REF_ORDER))
+    total = ref.count()
+    n_held_out = int(held_out_share * total + 0.5)
+    fitted_on, held_out = (ref.filter(F.col("position") < total - n_held_out),
+                           ref.filter(F.col("position") >= total - n_held_out))
+    judged = apply_isotonic(held_out, fit_isotonic(fitted_on), out="q")
+    ece_raw, ece_calibrated = (ece(judged, [], F.col(c)).first()["ece"] for c in ("prob", "q"))
+    calibrated = None not in (ece_raw, ece_calibrated) and ece_calibrated < ece_raw
+    log = log_rows(spark, root, ["prob"]).filter(~is_null_or_nan("prob"))
+    out_dir = out_dir or work_dir(spark, "calibration_choice")
+    if calibrated:
+        model = fit_isotonic(ref)
+        model.write().overwrite().save(os.path.join(out_dir, "model"))
+        knots(model, spark).write.mode("overwrite").parquet(os.path.join(out_dir, "knots"))
+        log = apply_isotonic(log, model, out="q")
+    else:
+        log = log.withColumn("q", F.col("prob"))
+    auc = soft_auc(log, []).first()
+    choice = spark.createDataFrame(
+        [(total - n_held_out, n_held_out, ece_raw, ece_calibrated, calibrated, auc["auc"] if auc else None)],
+        "n_fit long, n_held_out long, ece_raw double, ece_calibrated double, calibrated boolean, estimated_auc double")
+    choice.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "choice"))
+    return choice

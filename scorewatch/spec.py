@@ -1,13 +1,7 @@
-"""Column roles and fixed monitoring parameters.
-
-The credit model scores six features, in model order. Monitors never hard-code
-these names: they receive a :class:`MonitorSpec` and read roles from it.
-"""
+"""The credit model's features and the fixed monitoring parameters."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # Features of the credit model, in model order.
 FEATURES: tuple[str, ...] = ("age", "limit_bal", "pay_delay", "bill_amt", "pay_amt", "education")
 # Features of integer type; the rest are doubles.
@@ -41,28 +35,3 @@ P_VALUE_THRESHOLD = 0.05
 DISTANCE_THRESHOLD = 0.10
 # Share of drifted columns at which the whole data set counts as drifted.
 DATASET_DRIFT_SHARE = 0.5
-
-
-@dataclass(frozen=True)
-class MonitorSpec:
-    """Roles of the columns in a monitored table."""
-
-    features: tuple[str, ...] = FEATURES
-    categorical: tuple[str, ...] = CATEGORICAL_FEATURES
-    int_features: tuple[str, ...] = INT_FEATURES
-    score: str = "prob"
-    label: str = "label"
-    extra: dict = field(default_factory=dict)
-
-    @property
-    def numeric(self) -> tuple[str, ...]:
-        return tuple(f for f in self.features if f not in self.categorical)
-
-    def kind(self, column: str) -> str:
-        return "categorical" if column in self.categorical else "numeric"
-
-    def with_score(self) -> tuple[str, ...]:
-        return (*self.features, self.score)
-
-
-DEFAULT_SPEC = MonitorSpec()

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from scorewatch.functions.columns import (finite_or_null, is_missing, is_null_or_nan, utc_day, utc_hour,
                                           utc_week_start)
 from scorewatch.operators.calibration import apply_isotonic, fit_isotonic
-from scorewatch.plans.common import long_values
+from scorewatch.plans.common import long_values, materialize
+from scorewatch.plans.performance import weekly_estimated_auc
 from scorewatch.plans.quality import decile_edges
 from scorewatch.session import checkpoint, ensure_checkpoint_dir, work_dir
 from scorewatch.sources.log import clean_log_table, first_per_key, reference_rows
@@ -145,3 +146,12 @@ def weekly_auc_from_counts(counts: DataFrame) -> DataFrame:
     """Weekly CBPE AUC from the streamed (week_start, prob, n, sum_q) rows alone."""
     from scorewatch.operators.auc import grouped_auc
     return grouped_auc(counts, ["week_start"], "prob", F.col("sum_q"), F.col("n") - F.col("sum_q"))
+
+
+def weekly_estimated_auc_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly AUC estimates from the streamed score counts, beside those from the log itself."""
+    counts = materialize(stream_weekly_score_counts(spark, root, out_dir))
+    rows = counts.groupBy("week_start").agg(F.sum("n").alias("n_rows"))
+    streamed = weekly_auc_from_counts(counts).select("week_start", F.col("auc").alias("streamed_auc"))
+    batch = weekly_estimated_auc(spark, root).select("week_start", F.col("estimated_auc").alias("batch_auc"))
+    return rows.join(streamed, "week_start", "left").join(batch, "week_start", "left")
