@@ -28,8 +28,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def new_paragraphs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut paragraphs that an earlier document has; documents with nothing left go."""
-    cut = without_repeated_paragraphs(docs).where("n_removed = 0 or trim(text) != ''")
+    """Cut paragraphs and passages that an earlier document has; documents with nothing left go."""
+    cut = without_repeated_paragraphs(docs).where("n_removed + n_passages = 0 or trim(text) != ''")
     return with_length(cut).select(docs.columns)
 
 

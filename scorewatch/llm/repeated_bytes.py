@@ -11,7 +11,8 @@ then runs over the anchors only:
    it anchors. A stretch that an earlier document has too is repeated from end to end.
 3. Stretches that differ in a shared gram are refined by each of their 50-byte strings.
 
-Hashes have 64 bits for the gram and 64 for its refinement.
+Hashes have 64 bits for the gram and 64 for its refinement. The search runs over any units
+that have a code each: bytes here, words where passages are compared.
 """
 
 from __future__ import annotations
@@ -39,32 +40,36 @@ Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class Hashes:
-    """Hashes of any stretch of one text, from sums over its prefixes."""
+    """Hashes of any stretch of one text, given by its units' codes, from sums over its prefixes."""
 
     powers = inverses = np.ones(1, U64)
 
-    def __init__(self, text: np.ndarray):
-        n = len(text)
+    def __init__(self, codes: np.ndarray):
+        n = len(codes)
         if len(Hashes.powers) <= n:
             Hashes.powers = np.cumprod(np.append(U64(1), np.full(2 * n, BASE, U64)))
             Hashes.inverses = np.cumprod(np.append(U64(1), np.full(2 * n, INVERSE, U64)))
         self.sums = np.zeros(n + 1, U64)
-        np.cumsum(BYTE_CODES[text] * Hashes.powers[:n], out=self.sums[1:])
+        np.cumsum(codes * Hashes.powers[:n], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * Hashes.inverses[starts] + (ends - starts).astype(U64))
 
     def every(self, size: int) -> np.ndarray:
-        """The hash of each stretch of ``size`` bytes."""
+        """The hash of each stretch of ``size`` units."""
         n = len(self.sums) - size
         return mix((self.sums[size:] - self.sums[:n]) * Hashes.inverses[:n] + U64(size))
 
 
-def anchors(text: np.ndarray) -> Entries:
+def byte_codes(text: np.ndarray) -> np.ndarray:
+    return BYTE_CODES[text]
+
+
+def anchors(codes: np.ndarray) -> Entries:
     """Grams, stretch hashes, first and last string start of each anchor of a text."""
-    if len(text) < STRING:
+    if len(codes) < STRING:
         return (np.zeros(0, U64), np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    hashes = Hashes(text)
+    hashes = Hashes(codes)
     grams = hashes.every(GRAM)
     lowest, width, wanted = (grams & HIGH) | np.arange(len(grams), dtype=U64), 1, STRING - GRAM + 1
     while width < wanted:  # minima of ever wider windows
@@ -77,11 +82,11 @@ def anchors(text: np.ndarray) -> Entries:
     return grams[chosen[first]], hashes.of(first, last + STRING), first, last
 
 
-def strings(text: np.ndarray, grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> Entries:
-    """The entries of each single 50-byte string of some stretches of a text."""
+def strings(codes: np.ndarray, grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> Entries:
+    """The entries of each single string of 50 units of some stretches of a text."""
     size = last - first + 1
     starts = np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return np.repeat(grams, size), Hashes(text).of(starts, starts + STRING), starts, starts
+    return np.repeat(grams, size), Hashes(codes).of(starts, starts + STRING), starts, starts
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
@@ -157,17 +162,19 @@ def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "gram", "first", "last", "repeated"])
 
 
-def in_buckets(texts: DataFrame, entries_of: Callable[..., Entries], *columns: str) -> DataFrame:
+def in_buckets(texts: DataFrame, codes_of: Callable[[np.ndarray], np.ndarray], entries_of: Callable[..., Entries],
+               *columns: str) -> DataFrame:
     """Deal the entries of every document into buckets and refine these.
 
-    ``entries_of`` takes a text and the values of ``columns``."""
+    ``codes_of`` turns a text into the codes of its units; ``entries_of`` takes these and the
+    values of ``columns``."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * BUCKETS_PER_PARTITION
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             more = [[np.asarray(v) for v in batch[c].to_numpy(zero_copy_only=False)] for c in columns]
-            made = [entries_of(t, *m) for t, *m in zip(utf8_rows(batch["text"]), *more)]
+            made = [entries_of(codes_of(t), *m) for t, *m in zip(utf8_rows(batch["text"]), *more)]
             if made:
                 docs = np.repeat(batch["doc_id"].to_numpy(), [len(m[0]) for m in made])
                 yield dealt(docs, tuple(map(np.concatenate, zip(*made))), buckets)
@@ -177,7 +184,7 @@ def in_buckets(texts: DataFrame, entries_of: Callable[..., Entries], *columns: s
 
 
 def cut(text: np.ndarray, first: np.ndarray | None, last: np.ndarray | None) -> tuple[np.ndarray, int]:
-    """Which bytes of a text stay, and the number of runs that go."""
+    """Which units of a text stay, and the number of runs that go."""
     if first is None:
         return np.ones(len(text), bool), 0
     edges = np.bincount(first, minlength=len(text) + 1) - np.bincount(last + STRING, minlength=len(text) + 1)
@@ -198,6 +205,20 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def repeated_strings(numbered: DataFrame, codes_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Per document the stretches ``s`` (``first`` and ``last`` start) of its strings of 50 units
+    that also start in a document with a smaller doc_id; documents without any are left out.
+
+    ``numbered`` has columns ``doc_id`` and ``text``, none of them null."""
+    found = stored(in_buckets(numbered, codes_of, anchors), "stretches")
+    unclear = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("s"))
+    unclear = numbered.join(unclear, "doc_id").select(
+        "doc_id", "text", F.col("s.gram").alias("gram"), F.col("s.first").alias("first"), F.col("s.last").alias("last"))
+    single = stored(in_buckets(unclear, codes_of, strings, "gram", "first", "last").where("repeated"), "strings")
+    return (found.where("repeated").union(single).groupBy("doc_id")
+            .agg(F.collect_list(F.struct("first", "last")).alias("s")))
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Remove from every document the 50-byte strings that also start in an earlier document.
 
@@ -206,14 +227,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     text counts as empty. Rows that repeat a doc_id are not earlier than each other; a null
     doc_id is compared with nothing. Other columns are ignored."""
     docs = texts_of(docs)
-    numbered = docs.where("doc_id is not null")
-    found = stored(in_buckets(numbered, anchors), "stretches")
-    unclear = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("s"))
-    unclear = numbered.join(unclear, "doc_id").select(
-        "doc_id", "text", F.col("s.gram").alias("gram"), F.col("s.first").alias("first"), F.col("s.last").alias("last"))
-    single = stored(in_buckets(unclear, strings, "gram", "first", "last").where("repeated"), "strings")
-    repeats = (found.where("repeated").union(single).groupBy("doc_id")
-               .agg(F.collect_list(F.struct("first", "last")).alias("s")))
+    repeats = repeated_strings(docs.where("doc_id is not null"), byte_codes)
     marked = docs.join(repeats, "doc_id", "left").select(
         "doc_id", "text", F.col("s.first").alias("first"), F.col("s.last").alias("last"))
     return marked.mapInArrow(without_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

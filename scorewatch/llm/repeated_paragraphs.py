@@ -4,6 +4,10 @@ A paragraph is a line of at least 20 words. MinHash band keys, tuned for recall,
 similar paragraphs together; colliding ones are compared by the exact Jaccard similarity of
 their 5-word shingles, and similar ones form groups. Of each group only the paragraph that
 comes first, by doc_id and line, stays.
+
+What remains may still share passages that are part of longer lines or run over short ones.
+So every run of 50 words that a document with a smaller doc_id holds too goes as well,
+wherever its lines break.
 """
 
 from __future__ import annotations
@@ -15,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewatch.llm.components import connected_components
-from scorewatch.llm.corpus import documents, group_starts, stored, texts_of
+from scorewatch.llm.corpus import documents, group_starts, stored, texts_of, utf8_rows
 from scorewatch.llm.exact_sets import exact_components
+from scorewatch.llm.repeated_bytes import cut, repeated_strings
 from scorewatch.llm.word_sets import (LOWER, SHINGLE_WORDS, U64, band_keys, mix, seeds, windows, word_hashes,
                                       word_spans)
 
@@ -137,27 +142,78 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return again.where("struct(doc_id, line) != first").select("doc_id", "line", F.col("first.doc_id").alias("source"))
 
 
-def without_repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """The documents without the paragraphs that repeat an earlier one.
-
-    All columns stay; ``text`` loses its repeated lines, and ``n_removed`` (lines) and
-    ``sources`` (doc_ids that hold the first copies) are added. Shorter lines never go. A null
-    text stays null. Rows that repeat a doc_id lose the same lines; a null doc_id loses none."""
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents without the lines that repeat an earlier one, with ``n_removed`` and ``sources``."""
     gone = repeated_lines(texts_of(docs)).groupBy("doc_id").agg(
         F.collect_set("line").alias("_lines"), F.sort_array(F.collect_set("source")).alias("sources"))
 
     @F.pandas_udf("string")
-    def cut(texts, lines):
+    def left(texts, lines):
         return texts.combine(lines, lambda t, gone: t if gone is None or t is None else "\n".join(
             line for at, line in enumerate(t.split("\n")) if at not in set(gone)))
 
     kept = docs.drop("n_removed", "sources").join(gone, "doc_id", "left")
     return kept.withColumns({
-        "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut("text", "_lines")),
+        "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left("text", "_lines")),
         "n_removed": F.coalesce(F.size("_lines"), F.lit(0)),
         "sources": F.coalesce("sources", F.array().cast("array<bigint>"))}).drop("_lines")
 
 
+def word_codes(text: np.ndarray) -> np.ndarray:
+    return word_hashes(LOWER[text])
+
+
+def without_words(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> bytes:
+    """A text without the runs of words that some stretches of strings cover.
+
+    Of the white space around a run one side stays: the one that breaks the line, if any."""
+    starts, ends = word_spans(text)
+    stays, _ = cut(starts, first, last)
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], stays, [True])).astype(np.int8)))
+    out, at = [], 0
+    for a, b in edges.reshape(-1, 2):
+        before = text[ends[a - 1] if a else 0:starts[a]]
+        after = text[ends[b - 1]:starts[b] if b < len(starts) else len(text)]
+        keep_after = a > 0 and (b == len(starts) or 0x0A in after and 0x0A not in before)
+        out.append(text[at:starts[a] - len(before) * keep_after])
+        at = ends[b - 1] + len(after) * (not keep_after)
+    return b"".join(part.tobytes() for part in [*out, text[at:]])
+
+
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """The documents without the runs of 50 words that an earlier document holds, with ``n_passages``."""
+    gone = repeated_strings(texts_of(docs).where("doc_id is not null"), word_codes).select(
+        "doc_id", F.col("s.first").alias("_first"), F.col("s.last").alias("_last"))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch[name] for name in batch.schema.names}
+            first, last = (columns.pop(c).to_numpy(zero_copy_only=False) for c in ("_first", "_last"))
+            texts, counts = columns["text"].to_pylist(), np.zeros(len(batch), np.int32)
+            for n, text in enumerate(utf8_rows(batch["text"])):
+                if first[n] is not None and texts[n] is not None:
+                    counts[n] = cut(word_spans(text)[0], first[n], last[n])[1]
+                    texts[n] = without_words(text, first[n], last[n]).decode()
+            columns |= {"text": pa.array(texts, batch["text"].type), "n_passages": pa.array(counts)}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    docs = docs.drop("n_passages")
+    schema = docs.withColumn("n_passages", F.lit(0)).schema
+    return docs.join(gone, "doc_id", "left").select(*docs.columns, "_first", "_last").mapInArrow(rows, schema)
+
+
+def without_repeated_paragraphs(docs: DataFrame) -> DataFrame:
+    """The documents without the paragraphs and passages that repeat an earlier one.
+
+    All columns stay; ``text`` loses its repeated lines of at least 20 words, then its runs of
+    50 or more words that a document with a smaller doc_id still holds. Added are ``n_removed``
+    (lines), ``sources`` (doc_ids that hold the first copies of these lines) and ``n_passages``
+    (runs). A null text stays null. Rows that repeat a doc_id lose the same lines and are not
+    earlier than each other; a null doc_id loses nothing."""
+    return without_repeated_passages(stored(without_repeated_lines(docs), "lines_cut"))
+
+
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the corpus without its repeated paragraphs."""
-    return without_repeated_paragraphs(documents(spark, folder)).select("doc_id", "n_removed", "sources", "text")
+    """Every document of the corpus without its repeated paragraphs and passages."""
+    return without_repeated_paragraphs(documents(spark, folder)).select(
+        "doc_id", "n_removed", "sources", "n_passages", "text")

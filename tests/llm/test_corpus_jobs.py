@@ -158,6 +158,19 @@ def test_repeated_paragraphs_go_and_first_ones_stay(spark, docs):
     assert got[0].text is None and got[0].key == "k"
 
 
+def test_repeated_passages_go_wherever_lines_break(spark):
+    many = [f"word{i * i % 997}x{i}" for i in range(400)]
+    passage, own = many[:60], [many[100 + 30 * k:130 + 30 * k] for k in range(8)]
+    short = "\n".join(" ".join(passage[i:i + 10]) for i in range(0, 60, 10))
+    made = [" ".join(own[0] + own[1] + passage + own[2]), " ".join(own[3] + own[4] + passage + own[5]),
+            " ".join(own[6][:9]) + "\n" + short + "\n" + " ".join(own[7][:9]), " ".join(passage[:49] + own[6]), None]
+    rows = [(i, t) for i, t in enumerate(made)] + [(None, made[0])]
+    got = result(repeated_paragraphs.without_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].text for i in (0, 3, 4, None)] == [made[0], made[3], None, made[0]]
+    assert got[1].text == " ".join(own[3] + own[4] + own[5]) and got[1].n_passages == 1
+    assert got[2].text == " ".join(own[6][:9]) + "\n" + " ".join(own[7][:9])
+
+
 def test_quality_statistics(docs):
     got = result(quality_bands.judge_quality(docs))
     for doc, text in texts(docs).items():
