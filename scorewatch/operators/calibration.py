@@ -9,11 +9,14 @@ predicts by binary search in the JVM, linear between knots and constant outside.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import is_null_or_nan
+from scorewatch.sources.tables import path_exists
 
 
 def fit_isotonic(reference: DataFrame, score: str = "prob", label: str = "label") -> IsotonicRegressionModel:
@@ -23,6 +26,13 @@ def fit_isotonic(reference: DataFrame, score: str = "prob", label: str = "label"
     return IsotonicRegression(featuresCol="x", labelCol="y", weightCol="w", isotonic=True).fit(pooled)
 
 
+def kept_isotonic(reference: DataFrame, path: str) -> IsotonicRegressionModel:
+    """The calibration stored at ``path``, fitted on ``reference`` only if nothing is there yet."""
+    if not path_exists(reference.sparkSession, os.path.join(path, "data", "_SUCCESS")):
+        fit_isotonic(reference).write().overwrite().save(path)
+    return IsotonicRegressionModel.load(path)
+
+
 def knots(model: IsotonicRegressionModel, spark) -> DataFrame:
     b = model.boundaries.toArray().tolist()
     p = model.predictions.toArray().tolist()
