@@ -22,14 +22,18 @@ def ks_p_value(statistic, n, m) -> Column:
     d = F.col(statistic) if isinstance(statistic, str) else statistic
     n_ = (F.col(n) if isinstance(n, str) else n).cast("double")
     m_ = (F.col(m) if isinstance(m, str) else m).cast("double")
-    lam = d * F.sqrt(F.try_divide(n_ * m_, n_ + m_))
+    p = kolmogorov_tail(d * F.sqrt(F.try_divide(n_ * m_, n_ + m_)))
+    return F.when(d.isNotNull() & (n_ > 0) & (m_ > 0), p)
+
+
+def kolmogorov_tail(lam: Column) -> Column:
+    """P(K > lambda) of the Kolmogorov distribution, as the first 100 terms of its series."""
     series = F.aggregate(
         F.sequence(F.lit(1), F.lit(100)), F.lit(0.0),
         lambda acc, j: acc + F.when(j % 2 == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
         * F.exp(F.lit(-2.0) * j * j * lam * lam))
     p = F.least(F.greatest(F.lit(2.0) * series, F.lit(0.0)), F.lit(1.0))
-    return (F.when(d.isNull() | (n_ <= 0) | (m_ <= 0), F.lit(None).cast("double"))
-            .when(lam < 0.2, F.lit(1.0)).otherwise(p))
+    return F.when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
 # Lanczos approximation of the gamma function, g = 7, nine coefficients.

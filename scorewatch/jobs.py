@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from scorewatch.plans import (classification, drift, model, performance, quality, records, replay, status,
-                              univariate, watch)
+from scorewatch.plans import (classification, drift, model, monitors, performance, quality, records, replay, shifts,
+                              status, timeline, univariate, watch)
 from scorewatch.streaming import log_streams, scoring
 
 JOBS = {
@@ -102,4 +102,11 @@ JOBS = {
     "retrain_after_drift": replay.retrain_after_drift,
     "configured_drift_monitor": watch.configured_drift_monitor,
     "weekly_estimated_auc_stream": log_streams.weekly_estimated_auc_stream,
+    "daily_application_monitor": monitors.daily_application_monitor,
+    "rolling_drift": monitors.rolling_drift,
+    "monitoring_timeline": timeline.monitoring_timeline,
+    "performance_drop_test": shifts.performance_drop_test,
+    "concept_drift": shifts.concept_drift,
+    "missed_default_estimate": shifts.missed_default_estimate,
+    "score_shift_by_feature": shifts.score_shift_by_feature,
 }

@@ -49,6 +49,33 @@ def soft_auc(df: DataFrame, group_cols: list[str], score: str = "prob", q: str =
     return grouped_auc(df, group_cols, score, qq, 1 - qq, n_buckets=n_buckets)
 
 
+def auc_with_error(df: DataFrame, group_cols: list[str], score: str = "prob", label: str = "label",
+                   *, n_buckets: int | None = None) -> DataFrame:
+    """Per group: P, N, auc and ``std_error``, the sampling error of the AUC by DeLong's method.
+
+    A positive's placement is the share of negatives it outranks, a negative's the share of positives
+    that outrank it, ties counting half. Both average to the AUC; their sample variances over the
+    class sizes add up to its variance. Null if a class has fewer than two rows."""
+    y = F.col(label).cast("double")
+    masses = score_masses(df, group_cols, score, y, 1 - y)
+    run = running_sums(masses, group_cols, [score], ["P", "N"], n_buckets=n_buckets)
+    totals = masses.groupBy(*group_cols).agg(F.sum("P").alias("all_P"), F.sum("N").alias("all_N"))
+    run = run.join(totals, group_cols)
+    outranked = F.try_divide(F.col("cum_N") - F.col("N") / 2, F.col("all_N"))
+    outranking = F.try_divide(F.col("all_P") - F.col("cum_P") + F.col("P") / 2, F.col("all_P"))
+    placed = run.withColumn("_p", outranked).withColumn("_n", outranking)
+    auc = placed.groupBy(*group_cols).agg(F.try_divide(F.sum(F.col("P") * F.col("_p")), F.sum("P")).alias("auc"))
+    placed = placed.join(auc, group_cols)
+
+    def variance(weight: str, placement: str):
+        return F.try_divide(F.sum(F.col(weight) * F.pow(F.col(placement) - F.col("auc"), 2)), F.sum(weight) - 1) / F.sum(weight)
+
+    both = (F.sum("P") > 1) & (F.sum("N") > 1)
+    return placed.groupBy(*group_cols).agg(
+        F.sum("P").alias("P"), F.sum("N").alias("N"), F.any_value("auc").alias("auc"),
+        F.when(both, F.sqrt(variance("P", "_p") + variance("N", "_n"))).alias("std_error"))
+
+
 def curve_points(df: DataFrame, group_cols: list[str], score: str = "prob", label: str = "label",
                  *, n_buckets: int | None = None) -> DataFrame:
     """Per group and distinct score t: positives and negatives with score >= t, and totals."""

@@ -40,6 +40,11 @@ def _dec(c):
     return (F.col(c) if isinstance(c, str) else c).cast("decimal(38,0)")
 
 
+def value_counts(ref_long: DataFrame) -> DataFrame:
+    """How often each value of each feature occurs: all that the statistics need of a reference."""
+    return ref_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_r"))
+
+
 def reference_stats(ref_counts: DataFrame) -> DataFrame:
     """Per feature from the reference value counts: n, distinct values, population
     std (two passes over the counts, not sums of squares) and the maximum."""
@@ -96,7 +101,8 @@ def group_statistics(ref_long: DataFrame, cur_long: DataFrame, group_cols: list[
 
     # Value counts are the only tables built from raw rows; they are written once to
     # the checkpoint folder so the steps below read compact tables, not the log.
-    ref_counts = _checkpoint(ref_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_r")))
+    # A reference that is counted already (with a column ``n_r``) is taken as it is.
+    ref_counts = ref_long if "n_r" in ref_long.columns else _checkpoint(value_counts(ref_long))
     cur_counts = _checkpoint(cur_long.groupBy(*gf, "value").agg(F.count(F.lit(1)).alias("n_c")))
     rstats = reference_stats(ref_counts).withColumn(
         "_B", F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.col("k_ref"), F.lit(1024)).cast("double")))))

@@ -77,14 +77,7 @@ def decide(stats: DataFrame, kind_col: str = "kind") -> DataFrame:
 
 def _sides(spark: SparkSession, root: str, columns: list[str], period=None):
     ref = reference_rows(spark, root, columns)
-    cur = log_rows(spark, root, ["scored_at", *columns])
-    if period is not None:
-        start, end = period
-        if start is not None:
-            cur = cur.filter(F.col("scored_at") >= F.lit(start).cast("timestamp"))
-        if end is not None:
-            cur = cur.filter(F.col("scored_at") < F.lit(end).cast("timestamp"))
-    return ref, cur
+    return ref, log_rows(spark, root, ["scored_at", *columns], period)
 
 
 def whole_log_statistics(spark: SparkSession, root: str, columns: list[str], period=None) -> DataFrame:

@@ -213,11 +213,7 @@ def complete_labeled_rows(spark: SparkSession, root: str, start: str | None, end
     """Labeled log rows scored from ``start`` to before ``end`` (null: open) with a score and
     all features present and inside the declared ranges."""
     specs = read_table(spark, root, "feature_specs").collect()
-    cur = log_rows(spark, root, ["scored_at", *FEATURES, "prob"])
-    if start is not None:
-        cur = cur.filter(F.col("scored_at") >= F.lit(start).cast("timestamp"))
-    if end is not None:
-        cur = cur.filter(F.col("scored_at") < F.lit(end).cast("timestamp"))
+    cur = log_rows(spark, root, ["scored_at", *FEATURES, "prob"], (start, end))
     ok = ~is_missing("prob")
     for s in specs:
         v = F.col(s["feature"]).cast("double")

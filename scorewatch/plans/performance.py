@@ -35,15 +35,9 @@ def reference_chunks(spark: SparkSession, root: str, columns: list[str], size: i
 
 def current_chunks(spark: SparkSession, root: str, columns: list[str], size: int = CHUNK_SIZE,
                    last: str = "keep", require_prob: bool = False, period=None) -> DataFrame:
-    cur = log_rows(spark, root, ["scored_at", *[c for c in columns if c != "scored_at"]])
+    cur = log_rows(spark, root, ["scored_at", *[c for c in columns if c != "scored_at"]], period)
     if require_prob:
         cur = cur.filter(~is_null_or_nan("prob"))
-    if period is not None:
-        start, end = period
-        if start is not None:
-            cur = cur.filter(F.col("scored_at") >= F.lit(start).cast("timestamp"))
-        if end is not None:
-            cur = cur.filter(F.col("scored_at") < F.lit(end).cast("timestamp"))
     return assign_chunks(cur.withColumn("side", F.lit("current")), "side", CUR_ORDER, size, last)
 
 
@@ -197,11 +191,16 @@ def chunk_realized_auc(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(auc.select("side", "chunk_index", "auc"), ["side", "chunk_index"], "left")
 
 
-def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+def calibrated_months(spark: SparkSession, root: str) -> DataFrame:
+    """Each scored log row's month, score, calibrated score ``q`` and label (null if it has none yet)."""
     model = fit_isotonic(reference_rows(spark, root, ["prob", "label"]))
     cur = log_rows(spark, root, ["scored_at", "prob"]).filter(~is_null_or_nan("prob")) \
         .withColumn("month", utc_month("scored_at"))
-    cur = materialize(apply_isotonic(cur, model, out="q").join(label_table(spark, root), "pred_id", "left"))
+    return apply_isotonic(cur, model, out="q").join(label_table(spark, root), "pred_id", "left").drop("scored_at")
+
+
+def backtest_by_month(cur: DataFrame) -> DataFrame:
+    """Realized and estimated AUC per month of the rows of :func:`calibrated_months`."""
     est = soft_auc(cur, ["month"]).select("month", F.col("auc").alias("estimated_auc"))
     real = hard_auc(cur.filter(F.col("label").isNotNull()), ["month"]).select(
         "month", F.col("auc").alias("realized_auc"))
@@ -211,6 +210,10 @@ def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
                       F.abs(F.col("estimated_auc") - F.col("realized_auc")).alias("abs_error"))
 
 
+def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest_by_month(materialize(calibrated_months(spark, root)))
+
+
 def weekly_estimated_auc(spark: SparkSession, root: str) -> DataFrame:
     model = fit_isotonic(reference_rows(spark, root, ["prob", "label"]))
     cur = log_rows(spark, root, ["scored_at", "prob"]).filter(~is_null_or_nan("prob")) \

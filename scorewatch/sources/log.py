@@ -36,9 +36,17 @@ def dedup_log(raw: DataFrame) -> DataFrame:
     return first_per_key(raw, "pred_id", [F.col("logged_at").asc()])
 
 
-def log_rows(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """The deduplicated log. Pass ``columns`` to shuffle only what a monitor reads."""
+def log_rows(spark: SparkSession, root: str, columns: list[str] | None = None, period: tuple | None = None) -> DataFrame:
+    """The deduplicated log. Pass ``columns`` to shuffle only what a monitor reads.
+
+    ``period`` (from, before; null: open) keeps lines by ``scored_at``. Copies of a line share it, so the
+    filter comes first and reaches the scan."""
     raw = read_table(spark, root, "predictions")
+    start, end = period or (None, None)
+    if start is not None:
+        raw = raw.filter(F.col("scored_at") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        raw = raw.filter(F.col("scored_at") < F.lit(end).cast("timestamp"))
     if columns is not None:
         need = list(dict.fromkeys(["pred_id", "logged_at", *columns]))
         raw = raw.select(*need)

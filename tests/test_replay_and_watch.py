@@ -9,42 +9,7 @@ import pytest
 from scorewatch.plans import drift, performance, replay, univariate, watch
 from scorewatch.spec import FEATURES
 from scorewatch.streaming import log_streams
-from tests.helpers import assert_same_rows
-
-FEATURE_LIST = list(FEATURES)
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def tables(request, data_root):
-    root = os.path.join(data_root, request.param)
-    read = {n: pd.read_parquet(os.path.join(root, f"{n}.parquet"))
-            for n in ("predictions", "outcomes", "models", "reference_rows", "partners")}
-    read["predictions"]["scored_at"] = pd.DatetimeIndex(read["predictions"]["scored_at"]).tz_localize(None)
-    log = read["predictions"].sort_values("logged_at", kind="stable").drop_duplicates("pred_id")
-    known = read["outcomes"].dropna(subset=["label"]).sort_values(["observed_at", "outcome_id"])
-    label = known.drop_duplicates("pred_id", keep="last").set_index("pred_id")["label"].astype(float)
-    log = log.assign(label=log["pred_id"].map(label), version=log["model_version"].str.strip(" ").str.lower(),
-                     month=log["scored_at"].dt.strftime("%Y-%m-01").pipe(pd.to_datetime).dt.date)
-    return root, read, log
-
-
-def finite(frame, columns):
-    return np.isfinite(frame[columns].astype(float)).all(axis=1)
-
-
-def scores(rows, model):
-    x = rows[FEATURE_LIST].astype(float).to_numpy()
-    z = (x - np.array(model["means"])) / np.array(model["scales"])
-    return 1 / (1 + np.exp(-(model["intercept"] + z @ np.array(model["coefficients"]))))
-
-
-def auc(label, score):
-    positives = label.sum()
-    ranks = pd.Series(score).rank().to_numpy()
-    negatives = len(label) - positives
-    if not positives or not negatives:
-        return None
-    return (ranks[label == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+from tests.helpers import FEATURE_LIST, assert_same_rows, auc, finite, scores
 
 
 def test_score_replay_audit(spark, tables, tmp_path):
