@@ -9,18 +9,24 @@ Words are parsed one by one with their bounding spaces, so repeated words are pa
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from scorewatch.llm.corpus import resident
 
 UNKNOWN = "und"
-#: The labelled sample: about this many documents per language, this many characters of each,
-#: and this many characters in all.
+#: The labelled sample: about this many documents per language, a stretch of this many characters from
+#: anywhere in each, and this many characters in all.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARS = 1_000
 LANGUAGE_CHARS = 40_000
 KEPT_WORDS = 300_000
+#: A text of at least this many letters is foreign to all learned languages if it needs this many times the
+#: phrases a letter that other labelled text of the winning language does.
+TELLING_LETTERS = 200
+FOREIGN = 1.8
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def automaton(text: str) -> list[dict[str, int]]:
@@ -91,6 +97,30 @@ class PhraseCounts(dict):
         return costs[0][1], 1 - costs[0][0] / costs[1][0] if len(costs) > 1 else 1.0
 
 
+    def rate(self, words: list[str], language: str) -> float:
+        """Phrases per letter that some words need in a language."""
+        phrases = sum(map(self.__getitem__, words)) >> 40 * self.languages.index(language) & (1 << 40) - 1
+        return phrases / max(1, sum(map(len, words)))
+
+    def usual_rates(self, samples: dict[str, str]) -> dict[str, float]:
+        """Phrases per letter in each language of labelled text that the automata have not seen."""
+        return {name: self.rate(LETTERS.findall(samples[name]), name) for name in self.languages if name in samples}
+
+    def fits(self, text: str | None, usual: dict[str, float]) -> bool:
+        """Whether a text is written in one of the languages, as far as its length can tell.
+
+        Much punctuation costs phrases too and can mislead the prediction, so a text that seems foreign gets a
+        second look at its letters alone, in every language."""
+        language, _ = self.predict(text)
+        if language == UNKNOWN:
+            return False
+        if self.rate(text.split(), language) <= FOREIGN * usual.get(language, math.inf):
+            return True
+        words = LETTERS.findall(text)
+        return sum(map(len, words)) < TELLING_LETTERS or any(
+            self.rate(words, name) <= FOREIGN * usual.get(name, math.inf) for name in self.languages)
+
+
 def phrase_counts(samples: tuple[tuple[str, str], ...]) -> PhraseCounts:
     return resident(samples, lambda: PhraseCounts(samples))
 
@@ -100,15 +130,18 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_samples(docs: DataFrame) -> tuple[tuple[str, str], ...]:
+def labelled_samples(docs: DataFrame, skipped: int = 0) -> tuple[tuple[str, str], ...]:
     """A bounded sample of labelled text per language, spread over all documents by hash.
 
-    Only documents that are not held out and have a language and a letter are used."""
+    Only documents that are not held out and have a language and a letter are used. Samples that skip
+    different multiples of ``SAMPLE_DOCUMENTS`` share no document, if there are enough."""
     labelled = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").count()
+    room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    somewhere = F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(1)), room).cast("int") + 1, F.lit(SAMPLE_CHARS))
     chosen = (labelled.join(F.broadcast(counts), "lang")
-              .where(F.pmod(F.xxhash64("doc_id"), F.col("count")) < SAMPLE_DOCUMENTS)
-              .select("lang", F.xxhash64("doc_id").alias("place"), F.substring("text", 1, SAMPLE_CHARS).alias("text")))
+              .where(F.pmod(F.xxhash64("doc_id"), F.col("count")).between(skipped, skipped + SAMPLE_DOCUMENTS - 1))
+              .select("lang", F.xxhash64("doc_id").alias("place"), somewhere.alias("text")))
     texts: dict[str, str] = {}
     for row in sorted(chosen.collect()):
         if len(texts.get(row.lang, "")) < LANGUAGE_CHARS:
@@ -133,6 +166,25 @@ def with_language(docs: DataFrame) -> DataFrame:
     return told.withColumns({"lang_pred": F.col("_told.lang_pred"), "score": F.col("_told.score")}).drop("_told")
 
 
+def in_learned_language(docs: DataFrame) -> DataFrame:
+    """The documents whose text fits one of the languages that they are labelled with.
+
+    Texts without a letter go. So do texts of at least 200 letters that take 1.8 times as many phrases a letter
+    as other labelled text of the language that suits them best: they are written in none of these languages, or are
+    no language at all. If nothing is labelled, all texts with a letter stay."""
+    samples = labelled_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    usual = PhraseCounts(samples).usual_rates(dict(labelled_samples(docs, SAMPLE_DOCUMENTS)))
+
+    @F.pandas_udf("boolean")
+    def fits(texts):
+        counts = phrase_counts(samples)
+        return texts.map(lambda text: counts.fits(text, usual))
+
+    return docs.where(fits("text"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document: ``doc_id``, ``held_out``, ``lang_pred``, ``score``."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text", "lang")

@@ -35,9 +35,10 @@ SCORED = (
      re.compile(r"iban|account|konto|compte|cuenta|bank", re.I), 0.9),
     ("ssn", re.compile(r"(?<![0-9-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])"),
      re.compile(r"ssn|social|security|tax", re.I), 0.4),
-    ("secret", re.compile(r"""[=:]\s?["']?([A-Za-z0-9+/_-]{16,512})(?![A-Za-z0-9+/_-])"""),
+    ("secret", re.compile(r"""[=:]\s?["']?([A-Za-z0-9+/_-]{16,}+)"""),
      re.compile(r"token|secret|passw|api.?key|credential|auth", re.I), 0.2),
 )
+SHORTEST_ACCOUNT = 15
 CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.4
 LOWEST_SCORE = 0.5
@@ -55,6 +56,15 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account(text: str) -> str:
+    """The longest start of a proposed account number, in whole groups, whose check digits are right; else empty.
+
+    The pattern takes in a short word in capitals that follows the number, such as the one for a bank code."""
+    while text and not mod97(text):
+        text = text.rpartition(" ")[0]
+    return text if len(text.replace(" ", "")) >= SHORTEST_ACCOUNT else ""
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses, found from each @ outwards so that long words cost one pass."""
     free, at = 0, text.find("@")
@@ -88,8 +98,9 @@ def spans(text: str) -> list[tuple[str, int, int]]:
     for kind, pattern, words, score in SCORED:
         for m in pattern.finditer(text):
             near = text[max(0, m.start() - CONTEXT_CHARS):m.end() + CONTEXT_CHARS]
-            if score + CONTEXT_WEIGHT * bool(words.search(near)) >= LOWEST_SCORE and (kind != "iban" or mod97(m[1])):
-                found.append((kind, *m.span(1)))
+            size = len(account(m[1]) if kind == "iban" else m[1])
+            if size and score + CONTEXT_WEIGHT * bool(words.search(near)) >= LOWEST_SCORE:
+                found.append((kind, m.start(1), m.start(1) + size))
     return found
 
 

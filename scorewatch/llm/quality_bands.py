@@ -22,16 +22,21 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 CONTINUES = np.arange(256) & 0xC0 == 0x80
 REPEAT_WORDS = 8
 
-#: bytes of a text at least, smallest and largest ratio of its size to its compressed size
-LIMITS = ((16_384, 1.25, 12.0), (4_096, 1.2, 9.0), (1_024, 1.1, 7.0), (256, 1.0, 5.0))
+#: Bytes of a text at least, smallest and largest ratio of its size to its compressed size. The smallest ones
+#: are 15 % below the least ratio that documents of this length with a good label have.
+LIMITS = ((16_384, 2.0, 12.0), (4_096, 1.8, 9.0), (1_024, 1.45, 7.0), (256, 1.15, 5.0))
 CHUNK_BYTES = 8_192
 #: A document fails if more than this share of its chunks lies outside their limits.
 BAD_CHUNKS = 0.5
 
 
-def within_limits(size: int, packed: int) -> bool:
-    """Whether a text of ``size`` bytes compresses like prose; the shortest texts always do."""
-    return next((low <= size / packed <= high for least, low, high in LIMITS if size >= least), True)
+def within_limits(text: np.ndarray, packed: int) -> bool:
+    """Whether a text compresses like prose; the shortest texts always do.
+
+    Scripts of several bytes a letter need fewer signs for the same content and compress less, so the
+    lower limit shrinks with the share of continuation bytes."""
+    ratio, first_bytes = len(text) / packed, 1 - CONTINUES[text].mean()
+    return next((low * first_bytes <= ratio <= high for least, low, high in LIMITS if len(text) >= least), True)
 
 
 def compression_verdict(text: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[float, bool]:
@@ -40,8 +45,8 @@ def compression_verdict(text: np.ndarray, compressor: zstandard.ZstdCompressor)
         return 1.0, True
     packed = len(compressor.compress(text))
     chunks = [text[at:at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
-    bad = 0 if len(chunks) == 1 else sum(not within_limits(len(c), len(compressor.compress(c))) for c in chunks)
-    return len(text) / packed, within_limits(len(text), packed) and bad <= BAD_CHUNKS * len(chunks)
+    bad = 0 if len(chunks) == 1 else sum(not within_limits(c, len(compressor.compress(c))) for c in chunks)
+    return len(text) / packed, within_limits(text, packed) and bad <= BAD_CHUNKS * len(chunks)
 
 
 def duplicate_lines(text: np.ndarray) -> int:

@@ -147,10 +147,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = repeated_lines(texts_of(docs)).groupBy("doc_id").agg(
         F.collect_set("line").alias("_lines"), F.sort_array(F.collect_set("source")).alias("sources"))
 
+    def others(text: str | None, gone: list[int] | None) -> str | None:
+        if gone is None or text is None:
+            return text
+        gone = set(gone)
+        return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+
     @F.pandas_udf("string")
     def left(texts, lines):
-        return texts.combine(lines, lambda t, gone: t if gone is None or t is None else "\n".join(
-            line for at, line in enumerate(t.split("\n")) if at not in set(gone)))
+        return texts.combine(lines, others)
 
     kept = docs.drop("n_removed", "sources").join(gone, "doc_id", "left")
     return kept.withColumns({
