@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the stage before it kept and is written as Parquet before
-the next one starts, so a failed run loses one stage at most.
+the next one starts, so an executor lost later costs no earlier stage. Rows are told apart by
+themselves, not by their doc_id: null and repeated ids are handled like any others. An empty table
+passes through all stages.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewatch.llm.corpus import stored
-from scorewatch.llm.language import UNKNOWN, with_language
+from scorewatch.llm.language import in_learned_language
 from scorewatch.llm.near_duplicates import near_duplicate_groups
 from scorewatch.llm.packing import pack_documents
 from scorewatch.llm.personal_data import redacted
@@ -17,14 +19,18 @@ from scorewatch.llm.repeated_paragraphs import without_repeated_paragraphs
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without any letter."""
-    return with_language(docs).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents without a letter, and longer ones that fit none of the languages of labelled documents."""
+    return in_learned_language(docs).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest doc_id, a null one last."""
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    order = F.struct(F.col("rows.doc_id").isNull(), "rows.doc_id", "row_key")
+    kept = (rows.select("doc_id", "row_key").alias("rows").join(groups.alias("groups"), F.col("row_key") == F.col("groups.doc_id"))
+            .groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def new_paragraphs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
