@@ -108,5 +108,6 @@ JOBS = {
     "performance_drop_test": shifts.performance_drop_test,
     "concept_drift": shifts.concept_drift,
     "missed_default_estimate": shifts.missed_default_estimate,
+    "domain_classifier_drift": shifts.domain_classifier_drift,
     "score_shift_by_feature": shifts.score_shift_by_feature,
 }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import finite_or_null, is_finite, safe_div, utc_month
 from scorewatch.operators.auc import auc_with_error
+from scorewatch.operators.separability import separability
 from scorewatch.plans.common import materialize
 from scorewatch.plans.model import serving_model
 from scorewatch.plans.performance import backtest_by_month, calibrated_months
@@ -90,6 +91,16 @@ def missed_default_estimate(spark: SparkSession, root: str) -> DataFrame:
                        safe_div("hits", "known_flagged").alias("realized_precision"), safe_div("hits", "defaults").alias("realized_recall"))
 
 
+def domain_classifier_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How well a classifier tells each month's applicants from the reference, by all features together.
+
+    It finds changed dependences that leave each feature and the linear correlations as they were."""
+    features = list(FEATURES)
+    months = log_rows(spark, root, ["scored_at", *features]).withColumn("month", utc_month("scored_at")).withColumnRenamed("pred_id", "row_id")
+    reference = reference_rows(spark, root, ["ref_id", *features]).withColumnRenamed("ref_id", "row_id")
+    return separability(reference, months, "month", "row_id", features)
+
+
 def score_shift_by_feature(spark: SparkSession, root: str, version: str = REFERENCE_MODEL) -> DataFrame:
     """What each feature adds to a month's change in mean log-odds against the reference.
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from scorewatch.operators.same_columns import same_columns
+from scorewatch.operators.separability import separability
 from scorewatch.plans import model, monitors, records, releases, shifts, timeline
 from tests.helpers import FEATURE_LIST, assert_same_rows, auc, finite, scores
 
@@ -163,6 +164,48 @@ def test_monthly_causes(spark, tables):
     assert_same_rows(shifts.score_shift_by_feature(spark, root).toPandas(), pd.DataFrame(causes), 1e-7)
 
 
+def cross_fitted_logistic(x, y, folds=5):
+    """The AUC of a logistic regression (C = 1) on standardized columns, squares and products, each row scored by a fit without it."""
+    z = (x - x[y == 0].mean(0)) / x[y == 0].std(0)
+    i, j = np.triu_indices(z.shape[1])
+    z = np.column_stack([z, z[:, i] * z[:, j]])
+    z = np.column_stack([np.ones(len(z)), (z - z.mean(0)) / z.std(0)])
+    fold, out = np.random.default_rng(0).integers(0, folds, len(y)), np.zeros(len(y))
+    for k in range(folds):
+        a, b, w = z[fold != k], y[fold != k], np.zeros(z.shape[1])
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
+            penalty = np.r_[0, np.ones(len(w) - 1)]
+            w -= np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + np.diag(penalty), a.T @ (p - b) + penalty * w)
+        out[fold == k] = z[fold == k] @ w
+    return auc(y, out)
+
+
+def test_a_classifier_tells_months_from_the_reference(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    reference = pd.read_parquet(f"{root}/reference_rows.parquet")[FEATURE_LIST].astype(float)
+    log = pd.read_parquet(f"{root}/predictions.parquet").sort_values("logged_at").drop_duplicates("pred_id")
+    month = log.scored_at.dt.strftime("%Y-%m-01")
+    got = {str(r.month): r for r in shifts.domain_classifier_drift(spark, root).collect()}
+    assert {m: r.n_current for m, r in got.items()} == month.value_counts().to_dict()
+    for m in ("2026-01-01", "2026-06-01", "2026-09-01"):
+        own = log[month == m][FEATURE_LIST].astype(float).replace([np.inf, -np.inf], np.nan).fillna(reference.mean())
+        y = np.r_[np.zeros(len(reference)), np.ones(len(own))]
+        assert got[m].separability >= cross_fitted_logistic(np.vstack([reference, own]), y) - 0.04
+
+
+def test_separability_of_halves_and_of_a_changed_dependence(spark):
+    dice = np.random.default_rng(3)
+    x = dice.normal(size=(6000, 3))
+    equal = dice.normal(size=(2000, 3))
+    equal[:, 1] = equal[:, 0] * dice.choice([-1, 1], 2000)
+    frame = pd.DataFrame(np.vstack([x, equal]), columns=list("abc")).assign(id=range(8000), part=["r"] * 3000 + ["half"] * 3000 + ["equal"] * 2000)
+    rows = spark.createDataFrame(frame)
+    got = {r.part: r.separability for r in separability(rows.where("part = 'r'"), rows.where("part != 'r'"), "part", "id", list("abc")).collect()}
+    assert abs(got["half"] - 0.5) < 0.05 and got["equal"] > 0.6
+    assert separability(rows.where("part = 'r'"), rows.where("part = 'x'"), "part", "id", list("abc")).count() == 0
+
+
 def test_releases_name_the_serving_model(spark, data_root, tmp_path):
     root, log, trained = f"{data_root}/sf0.01", str(tmp_path / "log"), str(tmp_path / "trained")
     model.credit_model_training(spark, root, out_dir=trained, model_version="lr-new")
