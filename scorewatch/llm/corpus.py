@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from scorewatch.session import work_dir
 
 T = TypeVar("T")
+#: Texts are read together in runs of this many signs.
+SLICE_CHARS = 1_000_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,6 +59,16 @@ def resident(key: object, make: Callable[[], T]) -> T:
     return _resident[key]
 
 
+def slices(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts that together hold about a million signs, with the place of their first one."""
+    start = held = 0
+    for n, text in enumerate(texts):
+        held += len(text)
+        if held >= SLICE_CHARS or n == len(texts) - 1:
+            yield start, texts[start:n + 1]
+            start, held = n + 1, 0
+
+
 def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each row, as views of the column's buffer."""
     if column.null_count:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewatch.llm.components import connected_components
-from scorewatch.llm.corpus import documents, group_starts, stored, texts_of, utf8_rows
+from scorewatch.llm.corpus import documents, group_starts, slices, stored, texts_of, utf8_rows
 from scorewatch.llm.exact_sets import exact_components
 from scorewatch.llm.repeated_bytes import cut, repeated_strings
 from scorewatch.llm.word_sets import (LOWER, SHINGLE_WORDS, U64, band_keys, mix, seeds, windows, word_hashes,
@@ -29,18 +29,6 @@ MIN_WORDS = 20
 MIN_PERCENT = 75
 #: 20 bands of three values: two paragraphs at the threshold miss each other once in 57,000 times.
 HASHES, BAND_ROWS = 60, 3
-#: Texts are hashed together in runs of this many signs.
-SLICE_CHARS = 1_000_000
-
-
-def slices(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts that together hold about a million signs, with the place of their first one."""
-    start = held = 0
-    for n, text in enumerate(texts):
-        held += len(text)
-        if held >= SLICE_CHARS or n == len(texts) - 1:
-            yield start, texts[start:n + 1]
-            start, held = n + 1, 0
 
 
 class Lines:

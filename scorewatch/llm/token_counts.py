@@ -1,40 +1,32 @@
-"""Token counts by a word-level transducer compiled from a tokenizer file.
+"""Token counts of whole texts by a transducer compiled from a tokenizer file.
 
-The transducer reads a text word by word. Each arc carries a word and the number of tokens
-that the tokenizer emits for it; arcs are compiled when a word is first met. Tokenizers
-that split at white space before merging never join tokens across a space or a newline,
-so the arcs' counts add up to the count of the text.
-
-A long text is cut into chunks at any character. A chunk's state map holds the unfinished
-word at either end and the tokens of the whole words between; two maps compose into the
-map of both chunks, in any grouping, so chunks can be counted apart and scanned together.
+Tokenizers that split at white space before merging never join tokens across it. So each word
+is counted by itself: by the compiled transducer, or, where it holds signs beyond the letters
+of western Europe or a special token, by the tokenizer's own library, once per distinct word.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import reduce
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from scorewatch.llm.corpus import documents, resident, texts_of
+from scorewatch.llm.corpus import documents, resident, slices, texts_of
+from scorewatch.llm.token_transducer import BYTE_SIGNS, CODES, SPACE, UNREAD, Transducer
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
-CHUNK_CHARS = 100_000
+#: Texts are cut into chunks of this many bytes, which are read side by side.
+CHUNK = 512
 
 #: Marks that never belong to the same piece as the letters before them.
 MARKS = ".,;:!?*#$%&"
 #: Letters before this one are composed already and have one lower-case letter each.
 LATIN_END = "\u0130"
-#: The signs by which byte-level vocabularies spell bytes: printable ones stand for themselves,
-#: the others for the signs from U+0100 on, in order.
-PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_SIGNS = {b: 0x100 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
 class Words(dict):
@@ -74,41 +66,33 @@ def words_of(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-class StateMap(NamedTuple):
-    """What a chunk does to the transducer: the text before its first white space, the tokens
-    of its whole words, and the text after its last white space (None: there is none)."""
-    head: str
-    tokens: int
-    tail: str | None
-
-
-def state_map(chunk: str, arcs: Words) -> StateMap:
-    words = words_of(chunk)
-    if len(words) == 1:
-        return StateMap(chunk, 0, None)
-    return StateMap(words[0], sum(map(arcs.__getitem__, words[1:-1])), words[-1])
-
-
-def compose(first: StateMap, then: StateMap, arcs: Words) -> StateMap:
-    """The state map of two neighbouring chunks; this operation is associative."""
-    if first.tail is None:
-        return then._replace(head=first.head + then.head)
-    if then.tail is None:
-        return first._replace(tail=first.tail + then.head)
-    return StateMap(first.head, first.tokens + arcs[first.tail + then.head] + then.tokens, then.tail)
-
+class Counter:
+    """Counts tokens by the transducer of a tokenizer file, which grows with the words it meets.
 
-def count_tokens_of(text: str, arcs: Words) -> int:
-    """The number of tokens of a text, by composing the state maps of its chunks."""
-    if len(text) <= CHUNK_CHARS:
-        return sum(map(arcs.__getitem__, words_of(text)))
-    maps = (state_map(text[at:at + CHUNK_CHARS], arcs) for at in range(0, len(text), CHUNK_CHARS))
-    head, tokens, tail = reduce(lambda a, b: compose(a, b, arcs), maps)
-    return arcs[head] + tokens + arcs[tail or ""]
+    Past ``most`` states the transducer starts afresh, so memory is bounded."""
 
+    def __init__(self, path: str, most: int = 200_000):
+        self.path, self.most = path, most
+        self.words = Words(path, len)
+        self.transducer = Transducer(path)
 
-def count_arcs(path: str) -> Words:
-    return resident(("counts", path), lambda: Words(path, len))
+    def counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The UTF-8 bytes and the tokens of each text."""
+        if len(self.transducer.states) > self.most:
+            self.transducer = Transducer(self.path)
+        data = np.frombuffer("\n".join([*texts, ""]).encode(), np.uint8)
+        sizes = np.array([len(t.encode()) for t in texts])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        signs = CODES[data]
+        unread = UNREAD[data]
+        unread[:-1] |= (data[:-1] == ord("<")) & (data[1:] == ord("|"))  # special tokens hold <|
+        ends = np.flatnonzero(signs == SPACE)
+        others = np.unique(np.searchsorted(ends, np.flatnonzero(unread)))
+        tokens = np.zeros(len(data), np.int64)
+        for first, end in zip(np.where(others > 0, ends[others - 1] + 1, 0).tolist(), ends[others].tolist()):
+            tokens[end] = self.words[data[first:end].tobytes().decode()]
+            signs[first:end] = SPACE
+        return sizes, np.add.reduceat(tokens + self.transducer.added(signs, CHUNK), starts)
 
 
 def tokenizer_path(name: str = TOKENIZER, folder: str | None = None) -> str:
@@ -122,14 +106,14 @@ def count_tokens(docs: DataFrame, path: str | None = None, limit: int = TOKEN_LI
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more tokens than
     ``limit``). A null text counts as empty: no bytes, no tokens. Other columns are ignored."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arcs = count_arcs(path or tokenizer_path())
+        file = path or tokenizer_path()
+        counter = resident(("counts", file), lambda: Counter(file))
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            n = [count_tokens_of(t, arcs) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(n, pa.int64()),
-                 pa.array([k > limit for k in n], pa.bool_())],
-                ["doc_id", "n_bytes", "n_tokens", "over_limit"])
+            for start, texts in slices(batch["text"].to_pylist()):
+                sizes, tokens = counter.counts(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(start, len(texts)), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()),
+                     pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
     return texts_of(docs).mapInArrow(rows, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
 
 

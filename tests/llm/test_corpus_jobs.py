@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import random
 import re
 import zlib
 
@@ -91,11 +92,24 @@ def test_packed_pieces_restore_every_document(docs):
 def test_token_counts_equal_the_tokenizer(docs, monkeypatch):
     tokenizer = Tokenizer.from_file(token_counts.tokenizer_path())
     got = result(token_counts.count_tokens(docs))
-    arcs = token_counts.Words(token_counts.tokenizer_path(), len)
-    monkeypatch.setattr(token_counts, "CHUNK_CHARS", 7)
     for doc, text in texts(docs).items():
         want = len(tokenizer.encode(text, add_special_tokens=False).ids)
-        assert got[doc].n_tokens == want == token_counts.count_tokens_of(text, arcs)
+        assert (got[doc].n_bytes, got[doc].n_tokens) == (len(text.encode()), want)
+
+    pick = random.Random(5)
+    signs = ["ainthe", "'strevmdl!a ", "ainst  \n'.,1éÀß×漢<|\x01\x1c\t\u0301 Σİ", "aAbB'12. "]
+    made = ["".join(pick.choices(pick.choice(signs), k=pick.choice([0, 1, 3, 8, 60]))) for _ in range(3000)]
+    made += ["a" * 20_000, "xy" * 5000, "<|endoftext|>x <|ENDOFTEXT|>"]
+    want = [len(e.ids) for e in tokenizer.encode_batch(made, add_special_tokens=False)]
+    counter = token_counts.Counter(token_counts.tokenizer_path(), most=100)
+    for chunk in (1, 7, 512):  # also chunks without white space, and a transducer that starts afresh
+        monkeypatch.setattr(token_counts, "CHUNK", chunk)
+        assert counter.counts(made)[1].tolist() == want
+
+
+def test_the_transducer_refuses_tokenizers_that_split_in_other_ways():
+    with pytest.raises(ValueError, match="does not split"):
+        token_counts.Counter(token_counts.tokenizer_path("byte_bpe_50k.json"))
 
 
 def test_pieces_equal_the_library_and_decode(docs):
