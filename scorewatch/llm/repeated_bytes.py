@@ -6,13 +6,16 @@ are sampled by content: of the 20-byte grams in each 50-byte string, the one wit
 smallest hash is its anchor. Equal strings have equal anchors. A suffix array's refinement
 then runs over the anchors only:
 
-1. Anchors are dealt into buckets by their gram, and each bucket is sorted.
-2. A gram found in several documents is refined by the whole stretch of text whose strings
-   it anchors. A stretch that an earlier document has too is repeated from end to end.
-3. Stretches that differ in a shared gram are refined by each of their 50-byte strings.
-
-Hashes have 64 bits for the gram and 64 for its refinement. The search runs over any units
-that have a code each: bytes here, words where passages are compared.
+1. Anchors are dealt into buckets by their gram; the gram's hash is the bucket's identifier.
+2. A bucket that several documents share is refined: its anchors are sorted by the identifiers
+   of the buckets at later offsets of the text. Two neighbouring 20-byte buckets name a 40-byte
+   one, and two of these, at its start and its end, name the whole stretch of text whose strings
+   an anchor stands for. A stretch that an earlier document has too is repeated from end to end.
+3. Stretches that share a gram but differ elsewhere are refined once more, string by string, by
+   the same 40-byte identifiers.
+
+Identifiers are 64-bit hashes, so every document can name its buckets without asking others. The
+search runs over any units that have a code each: bytes here, words where passages are compared.
 """
 
 from __future__ import annotations
@@ -39,26 +42,31 @@ LOW = U64(0xFFFFFFFF)
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-class Hashes:
-    """Hashes of any stretch of one text, given by its units' codes, from sums over its prefixes."""
+class Buckets:
+    """Identifiers of the buckets that the strings of one text belong to, by the place they start."""
 
     powers = inverses = np.ones(1, U64)
 
     def __init__(self, codes: np.ndarray):
         n = len(codes)
-        if len(Hashes.powers) <= n:
-            Hashes.powers = np.cumprod(np.append(U64(1), np.full(2 * n, BASE, U64)))
-            Hashes.inverses = np.cumprod(np.append(U64(1), np.full(2 * n, INVERSE, U64)))
-        self.sums = np.zeros(n + 1, U64)
-        np.cumsum(codes * Hashes.powers[:n], out=self.sums[1:])
+        if len(Buckets.powers) <= n:
+            Buckets.powers = np.cumprod(np.append(U64(1), np.full(2 * n, BASE, U64)))
+            Buckets.inverses = np.cumprod(np.append(U64(1), np.full(2 * n, INVERSE, U64)))
+        sums = np.zeros(n + 1, U64)
+        np.cumsum(codes * Buckets.powers[:n], out=sums[1:])
+        self.grams = mix((sums[GRAM:] - sums[:-GRAM]) * Buckets.inverses[:n + 1 - GRAM])
+        self.pairs = refined(self.grams[:-GRAM], self.grams[GRAM:])
+
+    def of(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Identifiers of the stretches from ``first`` to the end of the string at ``last``.
+
+        They have 50 to 80 units, so the 40 at either end cover them."""
+        return refined(self.pairs[first], self.pairs[last + STRING - 2 * GRAM] + (last - first).astype(U64))
 
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * Hashes.inverses[starts] + (ends - starts).astype(U64))
 
-    def every(self, size: int) -> np.ndarray:
-        """The hash of each stretch of ``size`` units."""
-        n = len(self.sums) - size
-        return mix((self.sums[size:] - self.sums[:n]) * Hashes.inverses[:n] + U64(size))
+def refined(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The identifier of each bucket's part with the same ``later`` bucket."""
+    return mix(bucket * BASE + later)
 
 
 def byte_codes(text: np.ndarray) -> np.ndarray:
@@ -66,11 +74,11 @@ def byte_codes(text: np.ndarray) -> np.ndarray:
 
 
 def anchors(codes: np.ndarray) -> Entries:
-    """Grams, stretch hashes, first and last string start of each anchor of a text."""
+    """Grams, identifiers of the whole stretch, first and last string start of each anchor of a text."""
     if len(codes) < STRING:
         return (np.zeros(0, U64), np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    hashes = Hashes(codes)
-    grams = hashes.every(GRAM)
+    buckets = Buckets(codes)
+    grams = buckets.grams
     lowest, width, wanted = (grams & HIGH) | np.arange(len(grams), dtype=U64), 1, STRING - GRAM + 1
     while width < wanted:  # minima of ever wider windows
         step = min(width, wanted - width)
@@ -79,14 +87,14 @@ def anchors(codes: np.ndarray) -> Entries:
     chosen = (lowest & LOW).astype(np.int64)
     first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     last = np.append(first[1:], len(chosen)) - 1
-    return grams[chosen[first]], hashes.of(first, last + STRING), first, last
+    return grams[chosen[first]], buckets.of(first, last), first, last
 
 
 def strings(codes: np.ndarray, grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> Entries:
     """The entries of each single string of 50 units of some stretches of a text."""
     size = last - first + 1
     starts = np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return np.repeat(grams, size), Hashes(codes).of(starts, starts + STRING), starts, starts
+    return np.repeat(grams, size), Buckets(codes).of(starts, starts), starts, starts
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
