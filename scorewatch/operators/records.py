@@ -10,6 +10,8 @@ Parsing is Spark's JSON reader (keys case-sensitive, unknown keys ignored).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,38 @@ def _bound_checks(v: Column, spec) -> tuple[Column, Column]:
     return below, above
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once a row however often ``use`` names it.
+
+    A column named in several places, or in a filter that Spark moves below it, is otherwise
+    computed in each of them: with nested rules, a body would be parsed hundreds of times."""
+    return F.transform(F.array(value), use)[0]
+
+
+def check_field(raw: Column, spec) -> Column:
+    """The ``error`` code (null if there is none) and the typed ``value`` of one field from its text."""
+    f, whole = spec["feature"], spec["dtype"] == "int"
+
+    def rules(num: Column) -> Column:
+        type_ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
+        if whole:
+            type_ok = type_ok & (num == F.floor(num))
+        below, above = _bound_checks(num, spec)
+        fits = F.abs(num) < F.lit(2.0 ** 31) if whole else F.lit(True)
+        error = (F.when(raw.isNull(), F.lit(f"{f}:missing")).when(~type_ok, F.lit(f"{f}:type"))
+                 .when(below | above | ~fits, F.lit(f"{f}:range")))
+        return F.struct(error.alias("error"), F.when(type_ok & fits, num.cast("int") if whole else num).alias("value"))
+
+    return once(F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double")), rules)
+
+
+def whole_number(raw: Column) -> Column:
+    """A text as a long; null if it is no whole number or too large."""
+    num = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
+    return F.when(raw.rlike(r"^[+-]?\d+$"), raw.try_cast("long")).when(
+        (num == F.floor(num)) & (F.abs(num) < F.lit(9.0e18)), num.cast("long"))
+
+
 def validate_bodies(df: DataFrame, specs: list, body: str = "body", extra_fields: tuple = ("applicant_id",)
                     ) -> DataFrame:
     """Add ``errors`` (sorted rule codes), ``accepted`` and one typed column per feature.
@@ -55,34 +89,19 @@ def validate_bodies(df: DataFrame, specs: list, body: str = "body", extra_fields
     names = [s["feature"] for s in specs]
     parsed = F.from_json(F.col(body), body_schema([*names, *extra_fields]),
                          STRICT | {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    out = df.withColumn("_j", parsed)
-    invalid = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
-               | ~is_json_object(F.col(body)))
-    out = out.withColumn("_invalid", F.coalesce(invalid, F.lit(True)))
-    codes = []
-    typed = []
-    for s in specs:
-        f = s["feature"]
-        raw = F.col("_j").getField(f)
-        num = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
-        whole = num == F.floor(num)
-        type_ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-        if s["dtype"] == "int":
-            type_ok = type_ok & whole
-        below, above = _bound_checks(num, s)
-        fits = F.abs(num) < F.lit(2.0 ** 31) if s["dtype"] == "int" else F.lit(True)
-        missing = raw.isNull()
-        codes += [F.when(~F.col("_invalid") & missing, F.lit(f"{f}:missing")),
-                  F.when(~F.col("_invalid") & ~missing & ~type_ok, F.lit(f"{f}:type")),
-                  F.when(~F.col("_invalid") & type_ok & (below | above | ~fits), F.lit(f"{f}:range"))]
-        value = F.when(~F.col("_invalid") & type_ok & fits, num.cast("int") if s["dtype"] == "int" else num)
-        typed.append(value.alias(f))
-    codes.append(F.when(F.col("_invalid"), F.lit("invalid_json")))
-    errors = F.array_sort(F.filter(F.array(*codes), lambda c: c.isNotNull()))
-    app = F.col("_j").getField("applicant_id")
-    app_num = F.when(app.rlike(NUMBER_PATTERN), app.try_cast("double"))
-    app_id = F.when(~F.col("_invalid") & app.rlike(r"^[+-]?\d+$"), app.try_cast("long")) \
-        .when(~F.col("_invalid") & (app_num == F.floor(app_num)) & (F.abs(app_num) < F.lit(9.0e18)),
-              app_num.cast("long"))
-    out = out.select("*", errors.alias("errors"), app_id.alias("applicant_id"), *typed)
-    return out.withColumn("accepted", F.size("errors") == 0).drop("_j", "_invalid")
+
+    def of_fields(j: Column) -> Column:
+        checked = F.struct(*[check_field(j[s["feature"]], s).alias(s["feature"]) for s in specs])
+        return once(checked, lambda c: F.struct(
+            F.array_sort(F.array_compact(F.array(*[c[f]["error"] for f in names]))).alias("errors"),
+            whole_number(j["applicant_id"]).alias("applicant_id"), *[c[f]["value"].alias(f) for f in names]))
+
+    def of_body(r: Column) -> Column:
+        valid = r["j"].isNotNull() & r["j"]["_corrupt"].isNull() & r["is_object"]
+        return F.when(valid, of_fields(r["j"]))
+
+    read = F.struct(parsed.alias("j"), is_json_object(F.col(body)).alias("is_object"))
+    out = df.withColumn("_checked", once(read, of_body))
+    errors = F.coalesce(F.col("_checked")["errors"], F.array(F.lit("invalid_json")))
+    out = out.select("*", errors.alias("errors"), *[F.col("_checked")[c].alias(c) for c in ("applicant_id", *names)])
+    return out.withColumn("accepted", F.size("errors") == 0).drop("_checked")

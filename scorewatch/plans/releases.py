@@ -90,7 +90,8 @@ def model_release_log(spark: SparkSession, root: str, events: DataFrame, trained
     for name in {r.serving_version for r in outcomes if r.serving_version}:
         during = [r.event_no for r in outcomes if r.serving_version == name]
         version = F.when(F.col("event_no").isin(during), known[name.strip().lower()].score()).otherwise(version)
-    scored = accepted.withColumn("event_no", passed).withColumn("prob", version).where("prob is not null")
-    scored = scored.groupBy("event_no").agg(F.count(F.lit(1)).alias("n_scored"), F.avg("prob").alias("mean_prob"),
+    # Requests that no model scores have a null score, which all three aggregates skip.
+    scored = accepted.withColumn("event_no", passed).withColumn("prob", version)
+    scored = scored.groupBy("event_no").agg(F.count("prob").alias("n_scored"), F.avg("prob").alias("mean_prob"),
                                             F.avg((F.col("prob") >= HIGH_RISK).cast("double")).alias("high_share"))
     return rows.join(scored, "event_no", "left").withColumn("n_scored", F.coalesce("n_scored", F.lit(0)))

@@ -25,6 +25,14 @@ BODIES = [
 ]
 
 
+def test_a_filter_on_checked_requests_does_not_repeat_the_parsing(spark, sf001):
+    rows = spark.range(10).select("id", F.format_string('{"age": %d}', "id").alias("body"))
+    checked = validate_bodies(rows, feature_specs(spark, sf001))
+    for used in (checked.where("accepted"), checked.select(F.explode("errors"))):
+        plan = used._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.count("from_json") <= 12
+
+
 def test_validation_rules(spark, sf001):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(BODIES)], "id long, body string")
     out = {r.id: r for r in validate_bodies(df, feature_specs(spark, sf001)).collect()}
