@@ -110,6 +110,19 @@ def test_auc_with_ties_and_soft_labels(spark):
     assert hard_auc(one, ["g"], n_buckets=1).first().auc is None
 
 
+def test_running_sums_bring_no_whole_group_into_one_task(spark):
+    rows = spark.range(1000).select(F.lit("all").alias("g"), "id", F.lit(1).alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sums = running_sums(rows, ["g"], ["id"], ["v"], n_buckets=4)
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert [r.cum_v for r in sums.orderBy("id").collect()] == list(range(1, 1001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 def test_bucketed_running_sums_equal_plain_window(spark):
     rng = np.random.default_rng(2)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 3000), "k": rng.permutation(3000).astype(float),
