@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,6 +59,18 @@ def test_personal_data_follows_its_patterns(spark, docs):
     assert len(result(personal_data.find_personal_data(docs))) == len(ODD)
 
 
+def test_strings_are_dealt_in_portions_of_a_bounded_size(monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "ENTRIES_AT_ONCE", 100)
+    noise = random.Random(3)
+    texts = ["".join(noise.choices("abcdefgh ", k=300)) for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": texts})
+    sizes, docs = [], set()
+    for ids, entries in repeated_bytes.portions(iter([batch]), repeated_bytes.byte_codes, repeated_bytes.anchors):
+        sizes.append(len(entries[0]))
+        docs |= set(ids.tolist())
+    assert len(sizes) > 10 and max(sizes) < 200 and docs == set(range(200))
+
+
 def test_repeated_bytes_equal_a_direct_search(docs):
     got, seen = result(repeated_bytes.remove_repeated_bytes(docs)), set()
     for doc, text in sorted(texts(docs).items()):
