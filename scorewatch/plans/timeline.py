@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from scorewatch.functions.stats import kolmogorov_tail
 from scorewatch.operators.ordered import running_sums
 from scorewatch.plans.common import materialize
-from scorewatch.plans.performance import current_chunks, estimated_auc
-from scorewatch.plans.univariate import chunk_ks_rows, chunk_missing_rate, reconstruction_drift
-from scorewatch.spec import P_VALUE_THRESHOLD
+from scorewatch.plans.performance import estimated_auc
+from scorewatch.plans.univariate import both_chunks, chunk_ks_rows, chunk_missing_rate, reconstruction_drift
+from scorewatch.spec import FEATURES, P_VALUE_THRESHOLD
 
 SERIES = ["metric", "column_name"]
 #: Series that vary less than this are constant; cuts whose deviations differ by less than the second are equal.
@@ -25,15 +25,16 @@ CONSTANT, SAME_HEIGHT = 1e-12, 1e-9
 
 def monitored_series(spark: SparkSession, root: str) -> DataFrame:
     """The drift, missing share, estimated AUC and reconstruction error of each chunk of the log, one value a row."""
-    starts = materialize(current_chunks(spark, root, []).groupBy("chunk_index").agg(F.min("scored_at").alias("started_at")))
+    chunks = both_chunks(spark, root, [*FEATURES, "prob"])
+    starts = materialize(chunks.where("side = 'current'").groupBy("chunk_index").agg(F.min("scored_at").alias("started_at")))
 
     def series(rows: DataFrame, metric: str, column, value: str) -> DataFrame:
         return rows.select(F.lit(metric).alias("metric"), column.alias("column_name"), "chunk_index", "started_at", F.col(value).alias("value"))
 
-    return (series(chunk_ks_rows(spark, root).withColumnRenamed("chunk_start", "started_at"), "ks", F.col("feature"), "statistic")
-            .union(series(chunk_missing_rate(spark, root).join(starts, "chunk_index"), "missing_share", F.col("column_name"), "missing_share"))
+    return (series(chunk_ks_rows(spark, root, chunks=chunks).withColumnRenamed("chunk_start", "started_at"), "ks", F.col("feature"), "statistic")
+            .union(series(chunk_missing_rate(spark, root, chunks=chunks).join(starts, "chunk_index"), "missing_share", F.col("column_name"), "missing_share"))
             .union(series(estimated_auc(spark, root).withColumnRenamed("chunk_start", "started_at"), "estimated_auc", F.lit("prob"), "estimated_auc"))
-            .union(series(reconstruction_drift(spark, root).join(starts, "chunk_index"), "reconstruction_error", F.lit("all"), "reconstruction_error"))
+            .union(series(reconstruction_drift(spark, root, chunks=chunks).join(starts, "chunk_index"), "reconstruction_error", F.lit("all"), "reconstruction_error"))
             .where("value is not null"))
 
 

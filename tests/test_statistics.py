@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorewatch.functions.stats import chi2_sf_values
 from scorewatch.operators.auc import hard_auc, soft_auc
 from scorewatch.operators import joins
-from scorewatch.operators.ordered import positions, running_sums
+from scorewatch.operators.ordered import positions, running_sums, with_position
 from scorewatch.operators.twosample import group_ks, group_statistics
 
 
@@ -123,6 +123,16 @@ def test_running_sums_bring_no_whole_group_into_one_task(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_rows_find_their_bucket_by_compiled_code(spark):
+    splits = [1.0, 4.0, 4.5, 9.0, 20.0]
+    keys = spark.createDataFrame([(x, splits) for x in (None, -1.0, 1.0, 4.2, 9.0, 19.0, 20.0, 99.0)], "key double, splits array<double>")
+    found = with_position(keys, "at", "splits", "key", 7)
+    assert [r["at"] for r in found.collect()] == [0, 0, 1, 2, 4, 4, 5, 5]
+    rows = spark.range(1000).withColumn("one", F.lit(1))
+    plan = running_sums(rows, [], ["id"], ["one"], n_buckets=8)._jdf.queryExecution().toString()
+    assert "lambda" not in plan
+
+
 def test_bucketed_running_sums_equal_plain_window(spark):
     rng = np.random.default_rng(2)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 3000), "k": rng.permutation(3000).astype(float),
