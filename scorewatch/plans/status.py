@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from scorewatch.functions.columns import day_start
 from scorewatch.plans.common import materialize
 from scorewatch.session import work_dir
+from scorewatch.spec import FEATURES
 from scorewatch.streaming.common import path_exists
 
 ALERT_KEYS = ["kind", "subject", "period_start"]
@@ -67,8 +69,9 @@ def extended_monitoring(spark: SparkSession, root: str, out_dir: str | None = No
     from scorewatch.plans.classification import class_report, classification_metrics, confusion_matrix
     from scorewatch.plans.drift import column_drift, prediction_drift
     from scorewatch.plans.quality import missing_values
-    from scorewatch.plans.univariate import chunk_js, chunk_ks, reconstruction_drift
+    from scorewatch.plans.univariate import both_chunks, chunk_js, chunk_ks, reconstruction_drift
     out_dir = out_dir or work_dir(spark, "extended_monitoring")
+    chunks = both_chunks(spark, root, list(FEATURES))
     sections = [
         ("confusion_matrix", confusion_matrix, None),
         ("classification_metrics", classification_metrics, None),
@@ -76,9 +79,9 @@ def extended_monitoring(spark: SparkSession, root: str, out_dir: str | None = No
         ("target_drift", prediction_drift, "drifted"),
         ("column_drift", column_drift, "drifted"),
         ("missing_values", missing_values, None),
-        ("univariate_chunk_ks", chunk_ks, "alert"),
-        ("univariate_chunk_js", chunk_js, "alert"),
-        ("reconstruction_drift", reconstruction_drift, "alert"),
+        ("univariate_chunk_ks", partial(chunk_ks, chunks=chunks), "alert"),
+        ("univariate_chunk_js", partial(chunk_js, chunks=chunks), "alert"),
+        ("reconstruction_drift", partial(reconstruction_drift, chunks=chunks), "alert"),
     ]
     out = []
     for name, job, flag in sections:

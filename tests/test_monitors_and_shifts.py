@@ -11,7 +11,7 @@ import pytest
 
 from scorewatch.operators.same_columns import same_columns
 from scorewatch.operators.separability import separability
-from scorewatch.plans import model, monitors, records, releases, shifts, timeline
+from scorewatch.plans import model, monitors, performance, records, releases, shifts, status, timeline, univariate
 from tests.helpers import FEATURE_LIST, assert_same_rows, auc, finite, scores
 
 NUMERIC = FEATURE_LIST[:-1]
@@ -237,6 +237,23 @@ def periods(values, start=0):
     return [(start, n, mean)]
 
 
+def test_monitors_that_run_together_cut_the_log_once(spark, sf001, monkeypatch, tmp_path):
+    cuts = []
+
+    def counted(*args, **kwargs):
+        cuts.append(args)
+        return performance.current_chunks(*args, **kwargs)
+
+    monkeypatch.setattr(univariate, "current_chunks", counted)
+    series = timeline.monitored_series(spark, sf001)
+    assert len(cuts) == 1 and series.select("metric").distinct().count() == 4
+    status.extended_monitoring(spark, sf001, str(tmp_path))
+    assert len(cuts) == 2
+    alone = univariate.chunk_ks(spark, sf001)
+    shared = spark.read.parquet(str(tmp_path / "univariate_chunk_ks"))
+    assert_same_rows(shared.toPandas(), alone.toPandas())
+
+
 def test_stable_periods(spark):
     noise = np.random.default_rng(4).normal(size=(4, 120))
     made = {"still": np.full(50, 0.1), "noise": noise[0], "step": noise[1] + np.where(np.arange(120) < 70, 0, 3), "one": np.ones(1),
