@@ -19,7 +19,7 @@ from tests.helpers import assert_same_rows
 def growing(spark, data_root, tmp_path):
     """A copy of the small tables whose log is a folder that gets one more file at a time."""
     for name in ("reference_rows", "models", "feature_specs", "partners"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     return tmp_path
 
 
