@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorewatch.llm.corpus import stored
+from scorewatch.llm.corpus import settled, stored
 from scorewatch.llm.language import in_learned_language
 from scorewatch.llm.near_duplicates import near_duplicate_groups
 from scorewatch.llm.packing import pack_documents
@@ -26,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest doc_id, a null one last."""
     rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = settled(lambda: near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text")), "groups")
     order = F.struct(F.col("rows.doc_id").isNull(), "rows.doc_id", "row_key")
     kept = (rows.select("doc_id", "row_key").alias("rows").join(groups.alias("groups"), F.col("row_key") == F.col("groups.doc_id"))
             .groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")))

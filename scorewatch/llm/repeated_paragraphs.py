@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewatch.llm.components import connected_components
-from scorewatch.llm.corpus import documents, group_starts, slices, stored, texts_of, utf8_rows
+from scorewatch.llm.corpus import documents, group_starts, settled, slices, stored, texts_of, utf8_rows
 from scorewatch.llm.exact_sets import exact_components
 from scorewatch.llm.repeated_bytes import cut, repeated_strings
 from scorewatch.llm.word_sets import (LOWER, SHINGLE_WORDS, U64, band_keys, mix, seeds, windows, word_hashes,
@@ -100,16 +100,16 @@ def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each key of a sorted bucket to the bucket's first key, one batch at a time."""
-    last, first = None, pa.array([None], pa.binary())
+    """Link each node of a sorted bucket to the bucket's first node, one batch at a time."""
+    last, first = None, pa.array([None], pa.int64())
     for batch in filter(len, batches):
         bands, starts = batch["band"].to_numpy(), group_starts(batch, ["band"])
         place = np.repeat(starts, np.diff(np.append(starts, len(batch)))) + 1
         place[bands == last] = 0  # the bucket began in an earlier batch
-        firsts = pa.concat_arrays([first, batch["key"]]).take(pa.array(place))
+        firsts = pa.concat_arrays([first, batch["node"]]).take(pa.array(place))
         last, first = bands[-1], firsts[-1:]
-        far = pa.compute.not_equal(batch["key"], firsts)
-        yield pa.RecordBatch.from_arrays([batch["key"].filter(far), firsts.filter(far)], ["a", "b"])
+        far = pa.compute.not_equal(batch["node"], firsts)
+        yield pa.RecordBatch.from_arrays([batch["node"].filter(far), firsts.filter(far)], ["a", "b"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -117,11 +117,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     that holds the first paragraph of its group."""
     found = stored(paragraphs(docs.where("doc_id is not null")), "paragraphs")
     bands = found.select("key", "text").mapInArrow(banded, "key binary, bands array<long>")
-    links = (bands.select(F.explode("bands").alias("band"), "key").repartition("band").sortWithinPartitions("band", "key")
-             .mapInArrow(colliding, "a binary, b binary"))
-    clusters = stored(connected_components(links).select(F.col("node").alias("key"), F.col("root").alias("cluster")), "clusters")
-    members = found.join(clusters, "key").groupBy("cluster", F.col("key").alias("id"), "size").agg(F.any_value("text").alias("text"))
-    roots = stored(exact_components(members, MIN_PERCENT), "roots")
+    # Every paragraph has 20 band keys, so its key travels as a short hash. Keys with the same hash
+    # only share a cluster, where their texts are compared.
+    node = F.xxhash64("key").alias("node")
+    links = (bands.select(F.explode("bands").alias("band"), node).repartition("band").sortWithinPartitions("band", "node")
+             .mapInArrow(colliding, "a long, b long"))
+    clusters = settled(lambda: connected_components(links).withColumnRenamed("root", "cluster"), "clusters")
+    members = found.select("*", node).join(clusters, "node").groupBy("cluster", F.col("key").alias("id"), "size").agg(
+        F.any_value("text").alias("text"))
+    roots = settled(lambda: exact_components(members, MIN_PERCENT), "roots")
     grouped = found.select("doc_id", "line", "key").join(roots, found.key == roots.node, "left").select(
         "doc_id", "line", F.coalesce("root", "key").alias("group"))
     grouped = stored(grouped, "grouped")
@@ -132,7 +136,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without the lines that repeat an earlier one, with ``n_removed`` and ``sources``."""
-    gone = repeated_lines(texts_of(docs)).groupBy("doc_id").agg(
+    gone = settled(lambda: repeated_lines(texts_of(docs)), "repeated_lines").groupBy("doc_id").agg(
         F.collect_set("line").alias("_lines"), F.sort_array(F.collect_set("source")).alias("sources"))
 
     def others(text: str | None, gone: list[int] | None) -> str | None:
@@ -203,7 +207,7 @@ def without_repeated_paragraphs(docs: DataFrame) -> DataFrame:
     (lines), ``sources`` (doc_ids that hold the first copies of these lines) and ``n_passages``
     (runs). A null text stays null. Rows that repeat a doc_id lose the same lines and are not
     earlier than each other; a null doc_id loses nothing."""
-    return without_repeated_passages(stored(without_repeated_lines(docs), "lines_cut"))
+    return without_repeated_passages(settled(lambda: without_repeated_lines(docs), "lines_cut"))
 
 
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The pipeline's stages on odd rows. All texts, names and secrets are made up for the tests."""
 
 import base64
+import glob
 import os
 import random
 import string
@@ -89,3 +90,12 @@ def test_a_text_of_very_many_repeated_lines(spark):
     rows = [(1, line), (2, "\n".join([line] * 100_000) + "\nlast")]
     got = {r.doc_id: r for r in repeated_paragraphs.without_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].text == line and got[2].text == "last" and got[2].n_removed == 100_000
+
+
+def test_tables_between_the_steps_are_removed(spark, docs):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(glob.glob(f"{folder}/scorewatch/corpus/*/*"))
+    kept = pipeline.new_paragraphs(spark, pipeline.one_of_each_group(spark, docs, ""), "")
+    left = set(glob.glob(f"{folder}/scorewatch/corpus/*/*")) - before
+    assert sorted(map(os.path.basename, left)) == ["groups", "lines_cut", "rows", "stretches", "strings"]
+    assert kept.count() > 200
