@@ -1,5 +1,7 @@
 """Two-sample statistics, AUC and running sums against brute force on small frames."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from scorewatch.operators.auc import hard_auc, soft_auc
 from scorewatch.operators import joins
 from scorewatch.operators.ordered import positions, running_sums, with_position
 from scorewatch.operators.twosample import group_ks, group_statistics
+from scorewatch.session import as_table
 
 
 def _frames(spark, ref, groups):
@@ -220,3 +223,14 @@ def test_more_heavy_keys_than_are_split_off(spark, monkeypatch):
     for how in ("inner", "left"):
         got = joins.skew_safe_join(left, right, ["k"], how, heavy_rows=3)
         assert sorted(got.collect(), key=str) == sorted(left.join(right, ["k"], how).collect(), key=str)
+
+
+def test_value_counts_are_kept_as_tables_read_by_column(spark):
+    rows = [("x", 1.5, None), ("x", None, 2), (None, -0.0, 3)]
+    table = as_table(spark.createDataFrame(rows, "feature string, value double, n_c long"))
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(rows, key=str)
+    rdf, cdf = _frames(spark, [1.0, 2.0, 3.0], {0: [1.0, 2.0], 1: [4.0]})
+    folder = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/scorewatch/tables"
+    before = set(os.listdir(folder))
+    assert group_statistics(rdf, cdf, ["grp"]).count() == 2
+    assert len(set(os.listdir(folder)) - before) == 4
