@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.functions.stats import chi2_sf_values
 from scorewatch.operators.auc import hard_auc, soft_auc
-from scorewatch.operators import joins
+from scorewatch.operators import joins, twosample
 from scorewatch.operators.ordered import positions, running_sums, with_position
 from scorewatch.operators.twosample import group_ks, group_statistics
 from scorewatch.session import as_table
@@ -234,3 +234,24 @@ def test_value_counts_are_kept_as_tables_read_by_column(spark):
     before = set(os.listdir(folder))
     assert group_statistics(rdf, cdf, ["grp"]).count() == 2
     assert len(set(os.listdir(folder)) - before) == 4
+
+
+def test_only_gaps_where_the_distributions_cross_are_looked_up_by_level(spark, monkeypatch):
+    looked_up = []
+
+    def join(left, right, keys, *args, **kwargs):
+        if "_lb" in keys:
+            looked_up.append(left.count())
+        return joins.skew_safe_join(left, right, keys, *args, **kwargs)
+
+    monkeypatch.setattr(twosample, "skew_safe_join", join)
+    monkeypatch.setattr(twosample, "BLOCK_VALUES", 16)
+    rng = np.random.default_rng(4)
+    ref = rng.normal(0, 1, 300)
+    groups = {0: rng.normal(9, 1, 200), 1: np.concatenate([[-50.0], ref[:40], rng.normal(0, 1, 40)])}
+    res = twosample.group_statistics(*_frames(spark, ref, groups), ["grp"]).toPandas()
+    for _, row in res.iterrows():
+        ks, w = _brute(ref, groups[row.grp])
+        assert row.ks_statistic == pytest.approx(ks, abs=1e-12)
+        assert row.wasserstein == pytest.approx(w, rel=1e-9)
+    assert len(looked_up) == 1 and 0 < looked_up[0] < 81
